@@ -145,10 +145,23 @@ class Workspace:
         depends on the tables it was computed from."""
         return self.write(f"{_check_name(hint)}__{self._token()}", df)
 
+    def is_attached(self, name: str) -> bool:
+        """Whether a table is external data registered with ``attach``."""
+        return self.spark.catalog.getTable(f"{self.namespace}.{name}").tableType == "EXTERNAL"
+
     def append(self, name: str, df: DataFrame) -> None:
-        """Append rows, matching columns by name, in one write job."""
-        target_cols = self.table(name).columns
-        df.select(*target_cols).write.insertInto(self.qualified(name))
+        """Append rows, matching columns by name.
+
+        A managed table gets the rows in one write job.  Attached data is
+        never written to: the first append copies it, with the new rows, into
+        a managed table that takes its place.
+        """
+        current = self.table(name)
+        rows = df.select(*current.columns)
+        if self.is_attached(name):
+            self.replace(name, current.unionByName(rows))
+        else:
+            rows.write.insertInto(self.qualified(name))
 
     def replace(self, name: str, df: DataFrame, columns_ddl: str | None = None) -> DataFrame:
         """Make ``df`` the new content of table ``name``.
@@ -180,8 +193,7 @@ class Workspace:
         self._retire(retired, was_made)
 
     def _retire(self, retired: str, made_here: bool) -> None:
-        kind = self.spark.catalog.getTable(retired, self.namespace).tableType
-        if kind == "EXTERNAL" or made_here:
+        if self.is_attached(retired) or made_here:
             # External: drops catalog metadata only, never the files.
             self.spark.sql(f"DROP TABLE {self.qualified(retired)}")
 
@@ -189,7 +201,7 @@ class Workspace:
         """Drop a table; managed data is deleted only for tables made here."""
         if not self.exists(name):
             return
-        kind = self.spark.catalog.getTable(name, self.namespace).tableType
+        kind = self.spark.catalog.getTable(f"{self.namespace}.{name}").tableType
         if kind == "EXTERNAL" or name in self._made:
             self.spark.sql(f"DROP TABLE {self.qualified(name)}")
             self._made.discard(name)
