@@ -347,6 +347,7 @@ FROM names
 
 
 def insert_if_absent_in(ws: Workspace) -> DataFrame:
+    ws.declare_key("departments", "dept_id")
     names = (
         ws.table("employees").where(F.col("department").isNotNull())
         .select(F.col("department").alias("dept_name")).distinct()

@@ -175,6 +175,7 @@ class Workspace:
         else:
             self.create(staged, columns_ddl)
         props = self.properties(name)
+        props.update(self._raised_high_water(name, props))
         if props:
             self.set_properties(staged, props)
         target_cols = self.table(staged).columns
@@ -211,6 +212,34 @@ class Workspace:
                 f"{self.qualified(name + '__retired_' + self._token())}"
             )
 
+    # -- generated keys ------------------------------------------------------
+    HIGH_WATER = PROPERTY_PREFIX + "high_water."
+
+    def declare_key(self, name: str, column: str) -> int:
+        """Declare a generated key column and record its high-water mark.
+
+        From then on every rewrite of the table keeps the mark at least as
+        high as any key the table has held, so deleted keys are never handed
+        out again.
+        """
+        mark = self._raised_high_water(name, {self.HIGH_WATER + column: "0"})
+        self.set_properties(name, mark)
+        return int(next(iter(mark.values())))
+
+    def _raised_high_water(self, name: str, props: dict[str, str]) -> dict[str, str]:
+        keys = [k[len(self.HIGH_WATER):] for k in props if k.startswith(self.HIGH_WATER)]
+        if not keys:
+            return {}
+        from pyspark.sql import functions as F
+
+        row = self.table(name).agg(*[F.max(F.col(k)).alias(k) for k in keys]).first()
+        raised = {}
+        for k in keys:
+            stored = int(props.get(self.HIGH_WATER + k, "0"))
+            current = row[k]
+            raised[self.HIGH_WATER + k] = str(max(stored, int(current) if current is not None else 0))
+        return raised
+
     # -- properties and defaults ------------------------------------------
     def properties(self, name: str) -> dict[str, str]:
         rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect()

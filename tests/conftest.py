@@ -16,9 +16,11 @@ from quarry.session import local_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores=4, shuffle_partitions=4, app_name="quarry-tests")
+    scratch = tempfile.mkdtemp(prefix="quarry-tests-")
+    session = local_session(cores=4, shuffle_partitions=4, app_name="quarry-tests",
+                            warehouse_dir=os.path.join(scratch, "warehouse"))
     if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quarry-ckpt-"))
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
 
 
