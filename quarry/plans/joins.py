@@ -306,3 +306,17 @@ def not_in_subquery(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.coalesce(F.col("list_has_null"), F.lit(0)) == 0)
         .select(*d.columns)
     )
+
+
+LEFT_JOIN_USING_SQL = """
+SELECT e.emp_id, dept_id, d.dept_name FROM employees e LEFT JOIN departments d USING (dept_id)
+"""
+
+
+def left_join_using(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All staff rows with their department name, joined on the shared
+    column dept_id, which appears once."""
+    e, d = _staff(spark, data_dir)
+    return e.select("emp_id", "dept_id").join(d.select("dept_id", "dept_name"), ["dept_id"], "left").select(
+        "emp_id", "dept_id", "dept_name"
+    )

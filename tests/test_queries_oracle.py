@@ -25,6 +25,7 @@ CASES = [
     (reports, "group_summary"), (reports, "group_dashboard"), (reports, "group_statistics"),
     (reports, "correlated_scalar"), (reports, "approval_tiers"), (reports, "item_overview"),
     (reports, "member_workload"), (reports, "item_effort"), (reports, "hours_by_project_name"),
+    (joins, "left_join_using"), (reports, "above_department_average"), (reports, "late_bookings"),
 ]
 
 
