@@ -621,8 +621,9 @@ def conform(df: DataFrame, table: str, text_limits: dict[str, int],
 
 
 def typed_load_in(ws: Workspace, tables: list[str]) -> DataFrame:
-    """Load raw tables into declared tables; rows breaking a limit go to a
-    quarantine table with their reasons.  Returns the distinct problems."""
+    """Load raw tables into declared tables; rows breaking a limit go whole,
+    with the list of their problems, to a quarantine table.  Loaded plus
+    quarantined rows are the input rows.  Returns the distinct problems."""
     quarantine_parts = []
     for t in tables:
         raw = ws.table(t)
@@ -634,6 +635,11 @@ def typed_load_in(ws: Workspace, tables: list[str]) -> DataFrame:
             ws.drop(target)
         ws.create(target, HR_DECLARED_DDL[t])
         ws.append(target, tagged.where(F.size("__problems") == 0).drop("__problems"))
+        rejected = tagged.where(F.size("__problems") > 0).withColumnRenamed("__problems", "problems")
+        quarantine = f"{t}_quarantine"
+        if ws.exists(quarantine):
+            ws.drop(quarantine)
+        ws.write(quarantine, rejected)
         quarantine_parts.append(
             tagged.where(F.size("__problems") > 0).select(
                 F.lit(t).alias("table_name"), F.col(key).alias("row_key"),

@@ -122,3 +122,13 @@ def test_stream_resumes_without_double_counting(spark, small_dir):
     feeds.run_keyed_stream(ws, stream(), "weekly", ["project_id", "week_start"], checkpoint)
     feeds.run_keyed_stream(ws, stream(), "weekly", ["project_id", "week_start"], checkpoint)
     assert rows(ws.table("weekly")) == rows(feeds.weekly_hours(bookings))
+
+
+def test_typed_load_law_loaded_plus_quarantined_equals_input(spark, mid_dir):
+    ws = M.open_workspace(spark, mid_dir, "t_typed", ["departments", "employees", "projects"])
+    M.typed_load_in(ws, ["departments", "employees", "projects"])
+    for t in ("departments", "employees", "projects"):
+        loaded = ws.table(f"{t}_typed").count()
+        quarantined = ws.table(f"{t}_quarantine").count()
+        assert loaded + quarantined == ws.table(t).count()
+    assert ws.table("employees_quarantine").where(F.size("problems") == 0).count() == 0
