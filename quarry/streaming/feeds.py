@@ -8,6 +8,10 @@ batch replaces the rows of the keys it carries with their current values,
 so replaying a batch after a failure writes the same rows again instead of
 counting twice.
 
+Result tables are partitioned by a function of their key (the month of the
+week, or a block of order ids), so a micro-batch rewrites only the
+partitions its keys fall in rather than the whole result.
+
 Lateness never drops data: neither aggregate uses a watermark, because the
 results must count every booking and keep every order version however late
 it arrives.  State therefore holds one row per (project, week) or per order,
@@ -37,36 +41,67 @@ def read_feed(spark: SparkSession, data_dir: str, name: str, files_per_batch: in
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
 
-def upsert_batch(ws: Workspace, table: str, key: list[str]):
-    """A ``foreachBatch`` function replacing the rows of the keys in a batch."""
+PART = "__part"
+# Orders per partition of the order result: ids are grouped in blocks of 2**20.
+ORDER_ID_BLOCK = 1 << 20
+
+
+def upsert_batch(ws: Workspace, table: str, key: list[str], partition_of):
+    """A ``foreachBatch`` function replacing the rows of the keys in a batch.
+
+    The result table is partitioned by ``partition_of``, a function of the
+    key, so a key never moves between partitions.  A batch rewrites only the
+    partitions its keys fall in (dynamic partition overwrite), keeping the
+    other rows of those partitions.  Replaying a batch gives the same table.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        spark = ws.spark
         current = ws.table(table)
-        updated = batch.select(*current.columns)
-        staged = ws.stage(f"{table}_batch", updated)
+        cols = [c for c in current.columns if c != PART]
+        staged = ws.stage(f"{table}_batch", batch.select(*cols).withColumn(PART, partition_of))
         if staged.isEmpty():
             return
-        ws.replace(table, current.join(staged.select(*key), key, "left_anti").unionByName(staged))
+        touched = staged.select(PART).distinct()
+        kept = (
+            current.join(touched, current[PART].eqNullSafe(touched[PART]), "left_semi")
+            .join(staged.select(*key), key, "left_anti")
+        )
+        merged = ws.stage(f"{table}_merged", kept.unionByName(staged.select(*current.columns)))
+        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        try:
+            # Rebalance by partition: adaptive execution packs small
+            # partitions into few files and splits a partition holding a
+            # large share of the rows.
+            merged.hint("rebalance", PART).write.insertInto(ws.qualified(table), overwrite=True)
+        finally:
+            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
     return apply
 
 
-def run_keyed_stream(ws: Workspace, aggregated: DataFrame, table: str, key: list[str],
+def run_keyed_stream(ws: Workspace, aggregated: DataFrame, table: str, key: list[str], partition_of,
                      checkpoint: str | None = None) -> DataFrame:
-    """Run an updating aggregate until the available input is consumed."""
+    """Run an updating aggregate until the available input is consumed and
+    return the result table (without its partition column)."""
     spark = ws.spark
     if not ws.exists(table):
-        ws.create(table, schema_ddl(aggregated))
+        part_type = aggregated.select(partition_of.alias(PART)).schema[PART].dataType.simpleString()
+        spark.sql(
+            f"CREATE TABLE {ws.qualified(table)} ({schema_ddl(aggregated)}, {PART} {part_type}) "
+            f"USING parquet PARTITIONED BY ({PART})"
+        )
     location = checkpoint or f"{checkpoint_dir(spark).rstrip('/')}/streams/{ws.namespace}_{table}_{uuid.uuid4().hex[:8]}"
     query = (
         aggregated.writeStream.outputMode("update")
-        .foreachBatch(upsert_batch(ws, table, key))
+        .foreachBatch(upsert_batch(ws, table, key, partition_of))
         .option("checkpointLocation", location)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return ws.table(table)
+    return ws.table(table).drop(PART)
 
 
 WEEKLY_HOURS_STREAM_SQL = """
@@ -90,7 +125,7 @@ def weekly_hours_stream(spark: SparkSession, data_dir: str, checkpoint: str | No
     ws = Workspace.fresh(spark, "weekly_hours")
     return run_keyed_stream(
         ws, weekly_hours(read_feed(spark, data_dir, "assignments")), "weekly_hours",
-        ["project_id", "week_start"], checkpoint,
+        ["project_id", "week_start"], F.trunc("week_start", "month"), checkpoint,
     )
 
 
@@ -116,5 +151,6 @@ def order_status_stream(spark: SparkSession, data_dir: str, checkpoint: str | No
     """Keep each order's latest version from the order feed read as a stream."""
     ws = Workspace.fresh(spark, "order_status")
     return run_keyed_stream(
-        ws, latest_orders(read_feed(spark, data_dir, "shop_orders")), "order_status", ["order_id"], checkpoint
+        ws, latest_orders(read_feed(spark, data_dir, "shop_orders")), "order_status", ["order_id"],
+        F.floor(F.col("order_id") / ORDER_ID_BLOCK).cast("bigint"), checkpoint,
     )

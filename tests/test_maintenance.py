@@ -117,11 +117,39 @@ def test_stream_resumes_without_double_counting(spark, small_dir):
     ws = Workspace.fresh(spark, "t_stream")
     checkpoint = os.path.join(tempfile.mkdtemp(prefix="quarry-stream-"), "progress")
     stream = lambda: feeds.weekly_hours(feeds.read_feed(spark, feed, "assignments", files_per_batch=2))
-    feeds.run_keyed_stream(ws, stream(), "weekly", ["project_id", "week_start"], checkpoint)
+    run = lambda: feeds.run_keyed_stream(ws, stream(), "weekly", ["project_id", "week_start"],
+                                         F.trunc("week_start", "month"), checkpoint)
+    run()
     second.write.mode("append").parquet(os.path.join(feed, "assignments.parquet"))
-    feeds.run_keyed_stream(ws, stream(), "weekly", ["project_id", "week_start"], checkpoint)
-    feeds.run_keyed_stream(ws, stream(), "weekly", ["project_id", "week_start"], checkpoint)
-    assert rows(ws.table("weekly")) == rows(feeds.weekly_hours(bookings))
+    run()
+    result = run()
+    assert rows(result) == rows(feeds.weekly_hours(bookings))
+
+
+def test_order_stream_replaces_versions_across_batches(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    feed = tempfile.mkdtemp(prefix="quarry-orders-")
+    schema = TABLE_SCHEMAS["shop_orders"]
+    path = os.path.join(feed, "shop_orders.parquet")
+    t = dt.datetime(2024, 1, 1)
+    # Made-up order versions: order 1 changes status and date, order 2 arrives late.
+    spark.createDataFrame([(1, 7, dt.date(2024, 1, 5), Decimal("10.00"), "pending", t)], schema) \
+        .write.mode("append").parquet(path)
+    from quarry.sources.catalog import Workspace
+
+    ws = Workspace.fresh(spark, "t_orders")
+    checkpoint = os.path.join(tempfile.mkdtemp(prefix="quarry-stream-"), "progress")
+    run = lambda: feeds.run_keyed_stream(ws, feeds.latest_orders(feeds.read_feed(spark, feed, "shop_orders")),
+                                         "orders", ["order_id"], F.col("order_id") % 2, checkpoint)
+    run()
+    spark.createDataFrame([
+        (1, 7, dt.date(2024, 2, 1), Decimal("10.00"), "shipped", t + dt.timedelta(days=40)),
+        (2, 8, None, None, None, t + dt.timedelta(days=90)),
+    ], schema).write.mode("append").parquet(path)
+    result = run()
+    assert sorted((r.order_id, r.status) for r in result.collect()) == [(1, "shipped"), (2, None)]
 
 
 def test_typed_load_law_loaded_plus_quarantined_equals_input(spark, mid_dir):
