@@ -37,6 +37,7 @@ def _proj(i, dept, budget):
     return (i, f"Project {i}", dept, Decimal(budget), "Active", dt.date(2024, 1, 1), None, T0)
 
 
+# Made-up staff and projects for the tests.
 START_STAFF = [
     _emp(1, "Ann", 101, "50000", 3), _emp(2, "Ben", 102, "60000", 3), _emp(3, "Cat", 101, "55000"),
     _emp(4, "Dan", 103, "65000", 3), _emp(5, "Eve", None, "45000", 3),

@@ -13,6 +13,7 @@ from quarry.operators import changes, integrity, views
 from quarry.sources.catalog import Workspace
 
 STAFF = "emp_id bigint, name string, dept string, salary decimal(10,2), status string"
+# Made-up staff rows for the tests: a copy, a NULL salary, a negative salary.
 STAFF_ROWS = [
     (1, "Ana", "IT", Decimal("50000.00"), "Active"),
     (2, "Bo", None, Decimal("30000.00"), "Inactive"),
