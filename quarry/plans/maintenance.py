@@ -697,6 +697,39 @@ def shop_rules(customers: DataFrame, products: DataFrame, orders: DataFrame, lin
 
 SHOP_TABLE_ORDER = ("shop_customers", "products", "shop_orders", "order_details")
 
+SHOP_VALIDATED_LOAD_SQL = """
+WITH v AS (
+  SELECT 'shop_customers' AS table_name, customer_id AS row_key, 'pk:customer_id' AS rule FROM shop_customers
+   WHERE customer_id IS NULL OR customer_id IN (SELECT customer_id FROM shop_customers GROUP BY customer_id HAVING count(*) > 1)
+  UNION ALL SELECT 'shop_customers', customer_id, 'not_null:full_name' FROM shop_customers WHERE full_name IS NULL
+  UNION ALL SELECT 'shop_customers', customer_id, 'not_null:email' FROM shop_customers WHERE email IS NULL
+  UNION ALL SELECT 'shop_customers', customer_id, 'unique:email' FROM shop_customers
+   WHERE email IN (SELECT email FROM shop_customers WHERE email IS NOT NULL GROUP BY email HAVING count(*) > 1)
+  UNION ALL SELECT 'shop_customers', customer_id, 'not_null:registration_date' FROM shop_customers WHERE registration_date IS NULL
+  UNION ALL SELECT 'products', product_id, 'pk:product_id' FROM products
+   WHERE product_id IS NULL OR product_id IN (SELECT product_id FROM products GROUP BY product_id HAVING count(*) > 1)
+  UNION ALL SELECT 'products', product_id, 'check:price' FROM products WHERE NOT (price >= 0)
+  UNION ALL SELECT 'products', product_id, 'check:stock_quantity' FROM products WHERE NOT (stock_quantity >= 0)
+  UNION ALL SELECT 'products', product_id, 'check:discount_price' FROM products
+   WHERE NOT (discount_price > 0 AND discount_price < price)
+  UNION ALL SELECT 'shop_orders', order_id, 'pk:order_id' FROM shop_orders
+   WHERE order_id IS NULL OR order_id IN (SELECT order_id FROM shop_orders GROUP BY order_id HAVING count(*) > 1)
+  UNION ALL SELECT 'shop_orders', order_id, 'fk:customer_id' FROM shop_orders o
+   WHERE customer_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM shop_customers c WHERE c.customer_id = o.customer_id)
+  UNION ALL SELECT 'shop_orders', order_id, 'not_null:order_date' FROM shop_orders WHERE order_date IS NULL
+  UNION ALL SELECT 'shop_orders', order_id, 'check:status' FROM shop_orders
+   WHERE status NOT IN ('pending', 'processing', 'shipped', 'delivered', 'cancelled')
+  UNION ALL SELECT 'order_details', order_detail_id, 'pk:order_detail_id' FROM order_details
+   WHERE order_detail_id IS NULL OR order_detail_id IN
+     (SELECT order_detail_id FROM order_details GROUP BY order_detail_id HAVING count(*) > 1)
+  UNION ALL SELECT 'order_details', order_detail_id, 'fk:order_id' FROM order_details d
+   WHERE order_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.order_id = d.order_id)
+  UNION ALL SELECT 'order_details', order_detail_id, 'fk:product_id' FROM order_details d
+   WHERE product_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = d.product_id)
+  UNION ALL SELECT 'order_details', order_detail_id, 'check:quantity' FROM order_details WHERE NOT (quantity > 0))
+SELECT DISTINCT table_name, row_key, rule FROM v
+"""
+
 
 def validated_load_in(ws: Workspace, incoming: dict[str, DataFrame]) -> DataFrame:
     """Check incoming shop tables against their rules and load each table

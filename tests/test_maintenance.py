@@ -22,7 +22,7 @@ CASES = [
     "archive_inactive_employees", "insert_if_absent", "update_through_view", "view_check_option",
     "change_column_type", "employees_schema_migration", "table_rebuild", "hr_typed_load", "temp_snapshot",
     "dept_summary_materialize", "refresh_full", "materialize_deferred", "delete_restrict",
-    "customer_cascade_delete", "member_details", "high_value_members", "restricted_extract",
+    "customer_cascade_delete", "shop_validated_load", "member_details", "high_value_members", "restricted_extract",
 ]
 
 
