@@ -9,7 +9,7 @@ from tests.oracle import assert_same_rows
 
 CASES = [
     (staff, "full_name_projection"), (staff, "email_info"), (staff, "name_text_functions"),
-    (staff, "salary_breakdown"), (staff, "years_with_company"), (staff, "hired_after"),
+    (staff, "salary_breakdown"), (staff, "years_with_company"), (staff, "service_years_today"), (staff, "hired_after"),
     (staff, "salary_between"), (staff, "surname_prefix"), (staff, "managed_it_staff"),
     (staff, "distinct_departments"), (staff, "avg_salary_by_department"),
     (staff, "departments_with_many"), (staff, "group_pay_range"), (staff, "payroll_totals"),
