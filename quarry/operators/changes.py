@@ -157,11 +157,17 @@ def number_rows(batch: DataFrame, key: str, order: list[Column], start: Column |
     spark = batch.sparkSession
     checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Rows tied on the order are spread by a content hash and then a row id,
+    # so one order value held by many rows does not fill one partition;
+    # which of the tied rows gets which number is left open.
+    tiebreak = [F.xxhash64(*batch.columns).alias("__h"), F.monotonically_increasing_id().alias("__r")]
     placed = (
-        batch.repartitionByRange(n, *order)
+        batch.select("*", *tiebreak)
+        .repartitionByRange(n, *order, F.col("__h"), F.col("__r"))
         .withColumn("__part", F.spark_partition_id())
         .checkpoint(eager=True)
     )
+    order = list(order) + [F.col("__h"), F.col("__r")]
     sizes = placed.groupBy("__part").agg(F.count(F.lit(1)).alias("__size"))
     offsets = sizes.select(
         "__part",
@@ -174,7 +180,7 @@ def number_rows(batch: DataFrame, key: str, order: list[Column], start: Column |
     numbered = placed.join(F.broadcast(offsets), "__part").withColumn(
         key, start_col + F.coalesce(F.col("__offset"), F.lit(0)) + F.row_number().over(within)
     )
-    return numbered.drop("__part", "__offset")
+    return numbered.drop("__part", "__offset", "__h", "__r")
 
 
 def high_water_property(column: str) -> str:

@@ -69,3 +69,13 @@ def test_generated_keys_ignore_partitioning(spark, values, parts):
     assert sorted(r.key for r in keys) == list(range(11, 11 + len(values)))
     by_value = sorted(keys, key=lambda r: r.key)
     assert [r.v for r in by_value] == sorted(values)
+
+
+def test_generated_keys_spread_a_tied_order_value(spark):
+    # A third of the made-up batch shares one order value.
+    values = [5] * 30 + list(range(60))
+    df = spark.createDataFrame([(v, i) for i, v in enumerate(values)], "v int, i int")
+    numbered = changes.number_rows(df, "key", [F.col("v")], 0, partitions=6)
+    assert sorted(r.key for r in numbered.collect()) == list(range(1, 91))
+    per_part = numbered.groupBy(F.spark_partition_id()).count().collect()
+    assert max(r[1] for r in per_part) < 30
