@@ -42,6 +42,9 @@ class Change:
     affected: DataFrame
     mode: str = "replace"
     appended: DataFrame | None = None
+    key: str | None = None
+    ambiguous: DataFrame | None = None
+    ambiguous_policy: str | None = None
 
 
 # ------------------------------------------------------------------ updates
@@ -101,10 +104,11 @@ def update_from(df: DataFrame, source: DataFrame, on: list[tuple[str, str]],
         ]
     )
     affected = joined.where(matched).select(*returning)
-    change = Change(next_state, affected)
-    change.ambiguous = joined.where(F.col("__matches") > 1).select(*df.columns)
-    change.ambiguous_policy = ambiguous
-    return change
+    return Change(
+        next_state, affected,
+        ambiguous=joined.where(F.col("__matches") > 1).select(*df.columns),
+        ambiguous_policy=ambiguous,
+    )
 
 
 # ------------------------------------------------------------------ deletes
@@ -211,9 +215,7 @@ def insert(ws: Workspace, table: str, batch: DataFrame, key: str | None = None,
         rows = rows.checkpoint(eager=True)
     complete = with_defaults(rows, target.columns, types, defaults)
     affected = complete if returning is None else complete.select(*returning)
-    change = Change(None, affected, mode="append", appended=complete)
-    change.key = key
-    return change
+    return Change(None, affected, mode="append", appended=complete, key=key)
 
 
 # -------------------------------------------------------------------- apply
@@ -224,13 +226,12 @@ def apply(ws: Workspace, table: str, change: Change, hint: str | None = None) ->
     then swaps the next state in; an append adds the new rows and records the
     new high-water mark of a generated key.
     """
-    policy = getattr(change, "ambiguous_policy", None)
-    if policy == "raise" and not change.ambiguous.isEmpty():
+    if change.ambiguous_policy == "raise" and not change.ambiguous.isEmpty():
         raise ValueError(f"update of {table}: some rows match more than one source row")
     stored = ws.stage(hint or f"{table}_affected", change.affected)
     if change.mode == "append":
         ws.append(table, change.appended)
-        key = getattr(change, "key", None)
+        key = change.key
         if key is not None:
             top = ws.table(table).agg(F.max(key)).first()[0]
             if top is not None:
