@@ -112,3 +112,18 @@ def text_bool(value: str | Column) -> Column:
     """Map the texts 'true'/'false' to booleans (anything else gives NULL)."""
     v = F.lower(F.trim(col(value)))
     return F.when(v == "true", F.lit(True)).when(v == "false", F.lit(False))
+
+
+def to_int(x: str | Column) -> Column:
+    """Numeric to integer as SQL casts it: rounded half away from zero, not
+    truncated as Spark's cast would."""
+    return F.round(col(x)).cast("int")
+
+
+def int_div(a: str | Column, b: str | Column) -> Column:
+    """Integer division that truncates toward zero, as between two SQL
+    integers (Spark's ``/`` would give a double).  The quotient is taken in
+    exact decimals; division by zero raises under ANSI mode, as in SQL."""
+    num = F.abs(col(a)).cast("decimal(38,0)")
+    den = F.abs(col(b)).cast("decimal(38,0)")
+    return (F.signum(col(a)) * F.signum(col(b))).cast("bigint") * F.floor(num / den).cast("bigint")

@@ -659,6 +659,25 @@ def hr_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_load_in(ws, ["departments", "employees", "projects"])
 
 
+RULES_PROPERTY = "quarry.rules"
+
+
+def validate_existing_in(ws: Workspace, table: str, rules, key: str) -> DataFrame:
+    """Check new rules against the rows a table already holds.
+
+    The rules are adopted -- their names recorded in the table's
+    ``quarry.rules`` property -- only when no stored row breaks them, as
+    adding a constraint or a unique index does.  Returns the stored
+    violations.
+    """
+    found = ws.stage(f"{table}_rule_check", integrity.violations(ws.table(table), rules, key))
+    if found.isEmpty():
+        known = [r for r in ws.properties(table).get(RULES_PROPERTY, "").split(",") if r]
+        names = known + [r.name for r in rules if r.name not in known]
+        ws.set_properties(table, {RULES_PROPERTY: ",".join(names)})
+    return found
+
+
 def shop_rules(customers: DataFrame, products: DataFrame, orders: DataFrame, lines: DataFrame):
     """Declared rules of the shop tables (rule name, kind and meaning)."""
     return {

@@ -57,3 +57,13 @@ def test_privilege_list_splits_trims_and_expands_all(spark):
 def test_hit_treats_unknown_as_false(spark):
     df = spark.createDataFrame([(1,), (None,)], "x int")
     assert [r[0] for r in df.select(X.hit(F.col("x") > 0)).collect()] == [True, False]
+
+
+def test_to_int_rounds_instead_of_truncating(spark):
+    df = spark.createDataFrame([(Decimal("2.5"),), (Decimal("-2.5"),), (Decimal("2.49"),), (None,)], "x decimal(5,2)")
+    assert [r[0] for r in df.select(X.to_int("x")).collect()] == [3, -3, 2, None]
+
+
+def test_int_div_truncates_toward_zero(spark):
+    df = spark.createDataFrame([(7, 2), (-7, 2), (7, -2), (6, 3), (None, 2)], "a bigint, b bigint")
+    assert [r[0] for r in df.select(X.int_div("a", "b")).collect()] == [3, -3, -3, 2, None]

@@ -160,3 +160,15 @@ def test_typed_load_law_loaded_plus_quarantined_equals_input(spark, mid_dir):
         quarantined = ws.table(f"{t}_quarantine").count()
         assert loaded + quarantined == ws.table(t).count()
     assert ws.table("employees_quarantine").where(F.size("problems") == 0).count() == 0
+
+
+def test_rules_are_adopted_only_when_stored_rows_pass(spark, small_dir):
+    from quarry.operators import integrity
+
+    ws = M.open_workspace(spark, small_dir, "t_adopt", ["departments", "employees"])
+    ok = M.validate_existing_in(ws, "departments", [integrity.unique("unique:dept_id", "dept_id")], "dept_id")
+    assert ok.count() == 0
+    assert ws.properties("departments")[M.RULES_PROPERTY] == "unique:dept_id"
+    bad = M.validate_existing_in(ws, "employees", [integrity.unique("unique:emp_id", "emp_id")], "emp_id")
+    assert bad.count() > 0
+    assert M.RULES_PROPERTY not in ws.properties("employees")
