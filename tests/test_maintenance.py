@@ -172,3 +172,12 @@ def test_rules_are_adopted_only_when_stored_rows_pass(spark, small_dir):
     bad = M.validate_existing_in(ws, "employees", [integrity.unique("unique:emp_id", "emp_id")], "emp_id")
     assert bad.count() > 0
     assert M.RULES_PROPERTY not in ws.properties("employees")
+
+
+def test_conditional_insert_twice_adds_nothing(spark, small_dir):
+    ws = M.open_workspace(spark, small_dir, "t_absent", ["employees", "departments"])
+    first = M.insert_if_absent_in(ws).count()
+    before = ws.table("departments").count()
+    assert M.insert_if_absent_in(ws).count() == 0
+    assert ws.table("departments").count() == before
+    assert first > 0
