@@ -833,12 +833,12 @@ def cascade_delete_customers(ws: Workspace, where) -> DataFrame:
     next_orders = orders.join(gone_customers, "customer_id", "left_anti")
     next_customers = customers.join(gone_customers, "customer_id", "left_anti")
     staged = {
-        "order_details": ws.stage("order_details_next", next_lines),
-        "shop_orders": ws.stage("shop_orders_next", next_orders),
-        "shop_customers": ws.stage("shop_customers_next", next_customers),
+        "order_details": ws.prepare("order_details", next_lines),
+        "shop_orders": ws.prepare("shop_orders", next_orders),
+        "shop_customers": ws.prepare("shop_customers", next_customers),
     }
     for t in ("order_details", "shop_orders", "shop_customers"):
-        ws.replace(t, staged[t])
+        ws.commit(t, staged[t])
     return (
         gone_customers.select(F.lit("shop_customers").alias("table_name"), F.col("customer_id").alias("row_key"))
         .unionByName(gone_orders.select(F.lit("shop_orders").alias("table_name"), F.col("order_id").alias("row_key")))

@@ -163,26 +163,35 @@ class Workspace:
         else:
             rows.write.insertInto(self.qualified(name))
 
-    def replace(self, name: str, df: DataFrame, columns_ddl: str | None = None) -> DataFrame:
-        """Make ``df`` the new content of table ``name``.
+    def prepare(self, name: str, df: DataFrame, columns_ddl: str | None = None) -> str:
+        """Write the next content of table ``name`` into a staged table and
+        return its name; ``commit`` puts it in place.
 
-        The staged table is declared like the current one unless a new column
-        list is given (schema migration).  Properties are carried over.
+        The staged table is declared like the current one (columns, types and
+        defaults) unless a new column list is given (schema migration).
         """
         staged = f"{name}__staged_{self._token()}"
         if columns_ddl is None:
             self.create_like(staged, name)
         else:
             self.create(staged, columns_ddl)
+        target_cols = self.table(staged).columns
+        df.select(*target_cols).write.insertInto(self.qualified(staged))
+        return staged
+
+    def commit(self, name: str, staged: str) -> DataFrame:
+        """Carry the table's properties over to ``staged`` and swap it in."""
         props = self.properties(name)
         props.update(self._raised_high_water(name, props))
         if props:
             self.set_properties(staged, props)
-        target_cols = self.table(staged).columns
-        df.select(*target_cols).write.insertInto(self.qualified(staged))
         self.swap(name, staged)
         return self.table(name)
 
+    def replace(self, name: str, df: DataFrame, columns_ddl: str | None = None) -> DataFrame:
+        """Make ``df`` the new content of table ``name`` (prepare, then commit)."""
+        return self.commit(name, self.prepare(name, df, columns_ddl))
+
     def swap(self, name: str, staged: str) -> None:
         """Put ``staged`` in the place of ``name`` and retire the old table."""
         retired = f"{name}__retired_{self._token()}"
