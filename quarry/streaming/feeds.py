@@ -67,7 +67,10 @@ def upsert_batch(ws: Workspace, table: str, key: list[str], partition_of):
             current.join(touched, current[PART].eqNullSafe(touched[PART]), "left_semi")
             .join(staged.select(*key), key, "left_anti")
         )
-        merged = ws.stage(f"{table}_merged", kept.unionByName(staged.select(*current.columns)))
+        # Dynamic partition overwrite writes into a staging folder and moves
+        # whole partitions at commit, so the rows kept can be read from the
+        # partitions being replaced in the same job.
+        merged = kept.unionByName(staged.select(*current.columns))
         previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
