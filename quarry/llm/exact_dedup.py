@@ -82,7 +82,8 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                       F.lit(True).alias("kept"), "digest"))
     # Rows with the same id and text are alike, so they travel as one row with a count.
     again = marked.where("again").groupBy("digest", "id").agg(F.count("*").alias("n"))
-    groups = again.groupBy("digest").agg(F.max("id").alias("keep_id"), F.sum("n").alias("group_size"))
+    # Saved, so that both sides of the join are plain shuffles and Spark can split a hot text.
+    groups = saved(again.groupBy("digest").agg(F.max("id").alias("keep_id"), F.sum("n").alias("group_size")))
     grouped = (again.join(groups, "digest")
                .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "n")))
                .select("id", "keep_id", "group_size",
