@@ -56,6 +56,20 @@ def turn_order(turns: DataFrame) -> DataFrame:
             .withColumn("turn", F.row_number().over(once) - 1))
 
 
+def place(docs: DataFrame, turns: DataFrame, source: str = "source", block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Give every row its ``slot`` in the mix and its ``number`` in its source; ``row`` holds the input row."""
+    rows = (docs.select(F.struct(*docs.columns).alias("row"), F.coalesce(F.col(source), F.lit("")).alias("source"),
+                        F.xxhash64(*docs.columns).alias("key"))
+            .withColumn("piece", F.pmod("key", F.lit(PIECES))))
+    return (number_rows(rows, ["source"], "piece", ["key"], "number")
+            .withColumn("block", F.expr(f"number div {block_rows}"))
+            .join(F.broadcast(turns), "source")
+            .withColumn("turn", F.expr("cast(block % turns AS int)"))
+            .withColumn("cycle", F.expr("block div turns")).drop("turns")
+            .join(F.broadcast(turn_order(turns)), ["source", "turn"])
+            .withColumn("slot", F.col("cycle") * F.col("period") + F.col("slot")))
+
+
 def interleave(docs: DataFrame, turns: DataFrame, source: str = "source",
                block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Place all rows of ``docs`` in one order that follows the target shares.
@@ -66,20 +80,15 @@ def interleave(docs: DataFrame, turns: DataFrame, source: str = "source",
     its slots are left out and the others keep their shares among themselves.  A NULL
     source is the source ''.  Within a source rows are shuffled by a hash.
     """
-    rows = (docs.select(F.struct(*docs.columns).alias("row"), F.coalesce(F.col(source), F.lit("")).alias("source"),
-                        F.xxhash64(*docs.columns).alias("key"))
-            .withColumn("piece", F.pmod("key", F.lit(PIECES))))
-    placed = (number_rows(rows, ["source"], "piece", ["key"], "number")
-              .withColumn("block", F.expr(f"number div {block_rows}"))
-              .join(F.broadcast(turns), "source")
-              .withColumn("turn", F.expr("cast(block % turns AS int)"))
-              .withColumn("cycle", F.expr("block div turns")).drop("turns")
-              .join(F.broadcast(turn_order(turns)), ["source", "turn"])
-              .withColumn("slot", F.col("cycle") * F.col("period") + F.col("slot")))
-    return (number_rows(placed, [], "cycle", ["slot", "number"], "position")
+    return (number_rows(place(docs, turns, source, block_rows), [], "cycle", ["slot", "number"], "position")
             .select("row", (F.col("turns") / F.col("period")).alias("share"), "block", "slot", "position"))
 
 
+def sort_into_mix(docs: DataFrame, turns: DataFrame, source: str = "source") -> DataFrame:
+    """``docs`` sorted by place in the mix, so that files written from it follow one another in that order."""
+    return place(docs, turns, source).orderBy("slot", "number").select("row.*")
+
+
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document in a training mix that lifts small sources."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source")

@@ -87,26 +87,28 @@ def _sum_arrays(column: str, length: int) -> Column:
     return F.array(*(F.sum(F.get(column, F.lit(i))) for i in range(length)))
 
 
-def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """Counts, distances and verdict for every row: ``id``, ..., ``base_failed``, ``kept``.
-
-    A NULL text has no words and fails.  Languages without a list of common words, NULL
-    among them, are judged by character classes only.  Repeated rows are each judged; no
-    rows give no rows.
-    """
+def measure(docs: DataFrame, text_col: str, lang_col: str, keep: dict[str, Column]) -> DataFrame:
+    """The columns in ``keep``, each row's counts and histograms, and whether it fails the basic rules."""
     text, language = F.coalesce(F.col(text_col), F.lit("")), F.coalesce(F.col(lang_col), F.lit(""))
-    rows = (docs.select(F.col(id_col).alias("id"), language.alias("lang"), _counts(text, language).alias("c"))
-            .select("id", "lang", "c.*").select("*", "w.*").drop("w")
+    return (docs.select(*(c.alias(k) for k, c in keep.items()), language.alias("lang"), _counts(text, language).alias("c"))
+            .select(*keep, "lang", "c.*").select("*", "w.*").drop("w")
             .withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
                         | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
             .withColumn("common", F.concat("common", F.array(
                 F.col("n_words") - F.aggregate("common", F.lit(0.0), lambda a, x: a + x)))))
-    rows = saved(rows)
+
+
+def language_references(measured: DataFrame) -> DataFrame:
+    """Histograms of each language, over all rows that pass the basic rules."""
     n_common = max(len(x.split()) for x in COMMON_WORDS.values()) + 1
-    references = (rows.where("not base_failed").groupBy("lang")
-                  .agg(_sum_arrays("classes", len(CHAR_CLASSES) + 1).alias("all_classes"),
-                       _sum_arrays("common", n_common).alias("all_common")))
-    return (rows.join(references, "lang", "left")
+    return (measured.where("not base_failed").groupBy("lang")
+            .agg(_sum_arrays("classes", len(CHAR_CLASSES) + 1).alias("all_classes"),
+                 _sum_arrays("common", n_common).alias("all_common")))
+
+
+def decide(measured: DataFrame, references: DataFrame) -> DataFrame:
+    """Add both distances and ``kept``."""
+    return (measured.join(references, "lang", "left")
             .withColumn("class_distance", jensen_shannon(_shares(F.col("classes")), _shares(F.col("all_classes"))))
             .withColumn("common_distance", jensen_shannon(_shares(F.col("common")), _shares(F.col("all_common"))))
             .withColumn("kept", ~F.col("base_failed")
@@ -117,6 +119,27 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
             .drop("lang", "classes", "common", "all_classes", "all_common"))
 
 
+def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """Counts, distances and verdict for every row: ``id``, ..., ``base_failed``, ``kept``.
+
+    A NULL text has no words and fails.  Languages without a list of common words, NULL
+    among them, are judged by character classes only.  Repeated rows are each judged; no
+    rows give no rows.
+    """
+    rows = saved(measure(docs, text_col, lang_col, {"id": F.col(id_col)}))
+    return decide(rows, language_references(rows))
+
+
+def drop_poor(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """The rows of ``docs`` that the rules keep, unchanged.
+
+    Texts are measured twice, once for the references, so that whole rows are never shuffled.
+    """
+    references = saved(language_references(measure(docs, text_col, lang_col, {})))
+    rows = measure(docs, text_col, lang_col, {"row": F.struct(*docs.columns)})
+    return decide(rows, references).where("kept").select("row.*")
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts and verdict of every document."""
     return (judge(read_table(spark, data_dir, "documents"))
