@@ -34,7 +34,7 @@ BATCH = 24
 MADE_PAGES = 2500
 HIDDEN = 12
 PATH_SIZE, WORD_SIZE, LENGTHS = 512, 48, 4
-STEPS_AT_ONCE = 40_000  # blocks, with padding, labelled in one go
+STEPS_AT_ONCE = 4_000  # blocks, with padding, labelled in one go
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -191,10 +191,14 @@ class Labeller:
                   "out": (2 * HIDDEN + 1, 1)}
         self.weights = {k: draw.normal(0, 0.15, s).astype(np.float32) for k, s in shapes.items()}
 
+    def _gates(self, x: np.ndarray) -> np.ndarray:
+        """What the blocks feed into the gates of both directions."""
+        return x @ np.hstack([self.weights["in0"], self.weights["in1"]])
+
     def _forward(self, x: np.ndarray, turned: np.ndarray, keep: tuple = (None, None)) -> tuple[np.ndarray, np.ndarray]:
         w, pages = self.weights, np.arange(x.shape[1])
-        ahead = _lstm(x @ w["in0"], w["h0"], keep[0])
-        back = _lstm(x[turned, pages] @ w["in1"], w["h1"], keep[1])[turned, pages]
+        ahead = _lstm(x[:, :, :4 * HIDDEN], w["h0"], keep[0])
+        back = _lstm(x[:, :, 4 * HIDDEN:][turned, pages], w["h1"], keep[1])[turned, pages]
         both = np.concatenate([ahead, back, np.ones((*x.shape[:2], 1), np.float32)], axis=2)
         return both, _sigmoid((both @ w["out"])[:, :, 0])
 
@@ -206,7 +210,7 @@ class Labeller:
             end = at + 1
             while end < len(order) and (end + 1 - at) * len(pages[order[end]]) <= STEPS_AT_ONCE:
                 end += 1
-            _, chance = self._forward(*_pad([pages[k] for k in order[at:end]]))
+            _, chance = self._forward(*_pad([self._gates(pages[k]) for k in order[at:end]]))
             for column, k in enumerate(order[at:end]):
                 out[k] = chance[:len(pages[k]), column]
             at = end
@@ -214,7 +218,7 @@ class Labeller:
 
     def gradient(self, pages: list[np.ndarray], labels: list[np.ndarray]) -> dict[str, np.ndarray]:
         (x, turned), keep, w = _pad(pages), ([], []), self.weights
-        both, chance = self._forward(x, turned, keep)
+        both, chance = self._forward(self._gates(x), turned, keep)
         error = np.zeros_like(chance)
         for k, own in enumerate(labels):
             error[:len(own), k] = (chance[:len(own), k] - own) / sum(map(len, labels))

@@ -25,6 +25,7 @@ COMMON_WORDS = {
 CHAR_CLASSES = (r"\p{Ll}", r"\p{Lu}", r"\p{Nd}", r"\s", r"\p{P}&&[^#*%&]")  # the last class is the rest
 MIN_WORDS = 50  # basic rule
 MAX_REPEATED_PERCENT = 50  # basic rule: words in repeated three-word windows
+FEW = 24  # repeated windows that are looked up one by one
 MIN_CHARS_FOR_CLASSES = 300
 MIN_WORDS_FOR_COMMON = 100
 MAX_CLASS_DISTANCE = 0.28
@@ -33,17 +34,29 @@ MAX_COMMON_DISTANCE = 0.29
 
 def repeated_words(words: Column) -> Column:
     """How many of ``words`` lie in a three-word window that occurs at least twice."""
-    def covered(ranked: Column) -> Column:
-        same = F.filter(ranked, lambda x, i: (
-            (F.get(ranked, i - 1)["key"].eqNullSafe(x["key"])) | (F.get(ranked, i + 1)["key"].eqNullSafe(x["key"]))))
+    windows = F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))),
+                          lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)))
+
+    def look_up(keys: Column, repeated: Column) -> Column:
+        return F.filter(F.transform(keys, lambda k, i: F.when(F.array_contains(repeated, k), i)), lambda i: i.isNotNull())
+
+    def sort_all(keys: Column) -> Column:
+        same = lambda ranked: F.filter(ranked, lambda x, i: (
+            F.get(ranked, i - 1)["key"].eqNullSafe(x["key"]) | F.get(ranked, i + 1)["key"].eqNullSafe(x["key"])))
+        return F.sort_array(let(F.sort_array(F.transform(keys, lambda k, i: F.struct(k.alias("key"), i.alias("at")))), same)["at"])
+
+    def covered(places: Column) -> Column:
         none = F.struct(F.lit(0).alias("end"), F.lit(0).alias("n"))
-        return F.aggregate(F.sort_array(same["at"]), none, lambda s, at: F.struct(
+        return F.aggregate(places, none, lambda s, at: F.struct(
             (at + 3).alias("end"), (s["n"] + at + 3 - F.greatest(at, s["end"])).alias("n")))["n"]
 
-    windows = F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))),
-                          lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)))
-    return let(windows, lambda keys: F.when(F.size(F.array_distinct(keys)) == F.size(keys), 0).otherwise(
-        let(F.sort_array(F.transform(keys, lambda k, i: F.struct(k.alias("key"), i.alias("at")))), covered)))
+    def count(keys: Column) -> Column:
+        repeated = let(F.sort_array(keys), lambda x: F.array_distinct(F.filter(x, lambda k, i: F.get(x, i - 1).eqNullSafe(k))))
+        # Most texts repeat few windows, which are quickly looked up; the others are sorted with their places.
+        return let(repeated, lambda r: F.when(F.size(r) == 0, 0).when(F.size(r) <= FEW, covered(look_up(keys, r)))
+                   .otherwise(covered(sort_all(keys))))
+
+    return let(windows, count)
 
 
 def _counts(text: Column, language: Column) -> Column:
@@ -53,11 +66,13 @@ def _counts(text: Column, language: Column) -> Column:
         common = F.when(language == name, F.array(*map(F.lit, words.split()))).otherwise(common)
     without = lambda kind: F.length(text) - F.length(F.regexp_replace(text, f"[{kind}]+", ""))
     classes = F.array(*(without(c).cast("double") for c in CHAR_CLASSES))
-    lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
+    repeats = lambda lines: F.size(lines) - F.size(F.array_distinct(lines))
+    with_words = lambda lines: F.filter(lines, lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
 
     def from_words(words: Column) -> Column:
-        found = F.filter(F.transform(words, F.lower), lambda w: F.array_contains(common, w))
-        per_word = let(found, lambda f: F.transform(common, lambda c: F.size(F.filter(f, lambda w: w == c)).cast("double")))
+        found = lambda known: F.filter(F.transform(words, F.lower), lambda w: F.array_contains(known, w))
+        per_word = let(common, lambda known: let(found(known), lambda f: F.transform(
+            known, lambda c: F.size(F.filter(f, lambda w: w == c)).cast("double"))))
         return F.struct(F.size(words).cast("long").alias("n_words"),
                         repeated_words(words).cast("long").alias("n_repeat_words"),
                         per_word.alias("common"))
@@ -66,8 +81,10 @@ def _counts(text: Column, language: Column) -> Column:
         F.length(text).cast("long").alias("n_chars"),
         F.length(F.regexp_replace(text, r"[\x20\x09-\x0D]+", "")).cast("long").alias("word_chars"),
         (F.length(text) - F.length(F.regexp_replace(text, r"[#*$%&|<>]+", ""))).cast("long").alias("n_symbols"),
-        let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-        F.concat(classes, F.array(F.length(text) - F.aggregate(classes, F.lit(0.0), lambda a, x: a + x))).alias("classes"),
+        let(F.split(text, "\n"), lambda x: F.when(repeats(x) == 0, 0).otherwise(let(with_words(x), repeats)))
+        .cast("long").alias("n_dup_lines"),
+        let(classes, lambda c: F.concat(c, F.array(F.length(text) - F.aggregate(c, F.lit(0.0), lambda a, x: a + x))))
+        .alias("classes"),
         let(F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != ""), from_words).alias("w"))
 
 
