@@ -65,9 +65,15 @@ def exact_mean(total: Column, count: Column) -> Column:
     return total / F.nullif(count.cast("decimal(20,0)"), F.lit(0).cast("decimal(20,0)"))
 
 
-def safe_ratio(numerator: Column, denominator: Column) -> Column:
-    """``numerator / NULLIF(denominator, 0)``."""
-    return numerator / F.nullif(denominator, F.lit(0))
+def mean_in_cents(total: Column, count: Column) -> Column:
+    """``total / count`` rounded once, half away from zero, to 2 places; NULL when the count is 0.
+
+    A decimal division would round to more places first and could then round up again.
+    """
+    cents = (F.abs(total) * 100).cast("decimal(36,0)")
+    n = F.nullif(count.cast("decimal(18,0)"), F.lit(0).cast("decimal(18,0)"))
+    rounded = F.call_function("div", 2 * cents + n, 2 * n)
+    return (F.when(total < 0, -rounded).otherwise(rounded).cast("decimal(20,0)") * dec("0.01")).cast("decimal(22,2)")
 
 
 def format_text(template: str, *args: str | Column) -> Column:
@@ -110,7 +116,7 @@ def privilege_list(privilege: str | Column) -> Column:
 
 def text_bool(value: str | Column) -> Column:
     """Map the texts 'true'/'false' to booleans (anything else gives NULL)."""
-    v = F.lower(F.trim(col(value)))
+    v = col(value)
     return F.when(v == "true", F.lit(True)).when(v == "false", F.lit(False))
 
 
@@ -122,8 +128,6 @@ def to_int(x: str | Column) -> Column:
 
 def int_div(a: str | Column, b: str | Column) -> Column:
     """Integer division that truncates toward zero, as between two SQL
-    integers (Spark's ``/`` would give a double).  The quotient is taken in
-    exact decimals; division by zero raises under ANSI mode, as in SQL."""
-    num = F.abs(col(a)).cast("decimal(38,0)")
-    den = F.abs(col(b)).cast("decimal(38,0)")
-    return (F.signum(col(a)) * F.signum(col(b))).cast("bigint") * F.floor(num / den).cast("bigint")
+    integers (Spark's ``/`` would give a double).  Division by zero raises
+    under ANSI mode, as in SQL."""
+    return F.call_function("div", col(a), col(b))

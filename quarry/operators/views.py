@@ -181,19 +181,24 @@ def refresh_keyed(ws: Workspace, name: str, key: list[str]) -> DataFrame:
     old = ws.table(name)
     if not duplicate_keys(old, key).isEmpty():
         raise ValueError(f"materialized result {name}: key {key} is not unique")
-    new = ws.spark.sql(props[DEFINITION])
+    new = ws.stage(f"{name}_new", ws.spark.sql(props[DEFINITION]))
+    if not duplicate_keys(new, key).isEmpty():
+        raise ValueError(f"materialized result {name}: key {key} is not unique in the new rows")
     others = [c for c in old.columns if c not in key]
     o = old.select(*key, *[F.col(c).alias(f"old_{c}") for c in others], F.lit(True).alias("__in_old"))
-    n = new.select(*key, *[F.col(c).alias(f"new_{c}") for c in others], F.lit(True).alias("__in_new"))
-    both = o.join(n, key, "full")
+    n = new.select(*[F.col(k).alias(f"__new_{k}") for k in key], *[F.col(c).alias(f"new_{c}") for c in others], F.lit(True).alias("__in_new"))
+    # A NULL key is a key like any other here.
+    same = reduce(lambda acc, k: acc & F.col(k).eqNullSafe(F.col(f"__new_{k}")), key, F.lit(True))
+    both = o.join(n, same, "full").withColumns({k: F.coalesce(k, f"__new_{k}") for k in key}).drop(
+        *[f"__new_{k}" for k in key])
     changed = reduce(
         lambda acc, c: acc | _differs(F.col(f"old_{c}"), F.col(f"new_{c}")),
         others,
         F.col("__in_old").isNull() | F.col("__in_new").isNull(),
     )
     diff = ws.stage(f"{name}_diff", both.where(changed))
-    changed_keys = diff.select(*key)
-    kept = old.join(changed_keys, key, "left_anti")
+    changed_keys = diff.select(*[F.col(k).alias(f"__new_{k}") for k in key])
+    kept = old.join(changed_keys, same, "left_anti")
     fresh = diff.where(F.col("__in_new")).select(*key, *[F.col(f"new_{c}").alias(c) for c in others])
     ws.replace(name, kept.unionByName(fresh).select(*old.columns))
     cols = list(key)

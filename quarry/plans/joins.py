@@ -113,11 +113,19 @@ FROM employees e FULL JOIN departments d ON e.dept_id = d.dept_id
 
 
 def full_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staff and departments on department id, unmatched rows of both kept."""
+    """Staff and departments on department id, unmatched rows of both kept.
+
+    Written as a left join plus the departments without staff: unlike a full
+    join, both parts let Spark split a department that holds much of the staff.
+    """
     e, d = _staff(spark, data_dir)
     e = e.select("emp_id", F.col("dept_id").alias("emp_dept_id"))
     d = d.select("dept_id", "dept_name")
-    return e.join(d, e.emp_dept_id == d.dept_id, "full").select("emp_id", "emp_dept_id", "dept_id", "dept_name")
+    staff = e.join(d, e.emp_dept_id == d.dept_id, "left").select("emp_id", "emp_dept_id", "dept_id", "dept_name")
+    used = e.select(F.col("emp_dept_id").alias("dept_id")).distinct()
+    empty = d.join(used, "dept_id", "left_anti").select(
+        F.lit(None).cast("bigint").alias("emp_id"), F.lit(None).cast("bigint").alias("emp_dept_id"), "dept_id", "dept_name")
+    return staff.unionByName(empty)
 
 
 LEFT_UNMATCHED_SQL = """
@@ -143,7 +151,7 @@ FROM employees e RIGHT JOIN departments d ON e.dept_id = d.dept_id WHERE e.emp_i
 def right_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departments that no staff row points to."""
     e, d = _staff(spark, data_dir)
-    return d.join(e.select("dept_id"), "dept_id", "left_anti").select("dept_id", "dept_name", "location")
+    return d.join(e.select("dept_id").distinct(), "dept_id", "left_anti").select("dept_id", "dept_name", "location")
 
 
 RECONCILE_ORPHANS_SQL = """
@@ -164,7 +172,7 @@ def reconcile_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     staff_orphans = e.join(d.select("dept_id"), "dept_id", "left_anti").select(
         F.lit("employee").alias("side"), "emp_id", "dept_id"
     )
-    dept_orphans = d.join(e.select("dept_id"), "dept_id", "left_anti").select(
+    dept_orphans = d.join(e.select("dept_id").distinct(), "dept_id", "left_anti").select(
         F.lit("department").alias("side"), F.lit(None).cast("bigint").alias("emp_id"), "dept_id"
     )
     return staff_orphans.unionByName(dept_orphans)
@@ -301,7 +309,7 @@ def not_in_subquery(spark: SparkSession, data_dir: str) -> DataFrame:
     ids = e.select("dept_id")
     has_null = ids.agg(F.max(F.col("dept_id").isNull().cast("int")).alias("list_has_null"))
     return (
-        d.join(ids.where(F.col("dept_id").isNotNull()), "dept_id", "left_anti")
+        d.join(ids.where(F.col("dept_id").isNotNull()).distinct(), "dept_id", "left_anti")
         .crossJoin(F.broadcast(has_null))
         .where(F.coalesce(F.col("list_has_null"), F.lit(0)) == 0)
         .select(*d.columns)

@@ -297,7 +297,7 @@ def delete_by_subquery(spark: SparkSession, data_dir: str) -> DataFrame:
     d = ws.table("departments")
     names = ws.table("employees").where(F.col("department").isNotNull()).select(
         F.col("department").alias("dept_name")
-    )
+    ).distinct()  # a common name is one row on the right, where a join cannot split it
     change = changes.Change(
         d.join(names, "dept_name", "left_semi").select(*d.columns),
         d.join(names, "dept_name", "left_anti").select("dept_id", "dept_name"),
@@ -992,8 +992,6 @@ FROM {ws.qualified('departments')} d LEFT JOIN e ON d.dept_id = e.dept_id LEFT J
 """
 
 
-DEPT_SUMMARY_MATERIALIZE_SQL = reports.DEPT_SUMMARY_SQL
-REFRESH_FULL_SQL = reports.DEPT_SUMMARY_SQL
 
 
 def dept_summary_materialize(spark: SparkSession, data_dir: str) -> DataFrame:

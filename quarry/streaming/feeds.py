@@ -20,6 +20,7 @@ which is the size of the result itself.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -31,11 +32,18 @@ from quarry.sources.catalog import Workspace, checkpoint_dir, schema_ddl
 from quarry.sources.tables import TABLE_SCHEMAS, column_names, table_path
 
 
-def read_feed(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """A declared table's files read as a stream, a few files per batch."""
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder in whatever file system it names."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.getFileStatus(place).isDirectory()
+
+
+def read_feed(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 2**30) -> DataFrame:
+    """A declared table's files read as a stream, as many per batch as make up ``batch_bytes``."""
     path = table_path(data_dir, name)
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    if os.path.isdir(path):
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", str(batch_bytes))
+    if is_folder(spark, path):
         return reader.parquet(path)
     # A table stored as one file: read its folder, keeping only that file.
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
@@ -84,6 +92,16 @@ def upsert_batch(ws: Workspace, table: str, key: list[str], partition_of):
     return apply
 
 
+def result_workspace(spark: SparkSession, prefix: str, checkpoint: str | None) -> Workspace:
+    """The namespace of a stream's result: the same for the same checkpoint, else a new one.
+
+    Saved progress only makes sense together with the rows written so far.
+    """
+    if checkpoint is None:
+        return Workspace.fresh(spark, prefix)
+    return Workspace(spark, f"{prefix}_{hashlib.sha256(checkpoint.encode()).hexdigest()[:12]}")
+
+
 def run_keyed_stream(ws: Workspace, aggregated: DataFrame, table: str, key: list[str], partition_of,
                      checkpoint: str | None = None) -> DataFrame:
     """Run an updating aggregate until the available input is consumed and
@@ -125,7 +143,7 @@ def weekly_hours(bookings: DataFrame) -> DataFrame:
 def weekly_hours_stream(spark: SparkSession, data_dir: str, checkpoint: str | None = None) -> DataFrame:
     """Hours booked per project and week, read from the bookings feed as a
     stream; late bookings update their week's row."""
-    ws = Workspace.fresh(spark, "weekly_hours")
+    ws = result_workspace(spark, "weekly_hours", checkpoint)
     return run_keyed_stream(
         ws, weekly_hours(read_feed(spark, data_dir, "assignments")), "weekly_hours",
         ["project_id", "week_start"], F.trunc("week_start", "month"), checkpoint,
@@ -152,7 +170,7 @@ def latest_orders(orders: DataFrame) -> DataFrame:
 
 def order_status_stream(spark: SparkSession, data_dir: str, checkpoint: str | None = None) -> DataFrame:
     """Keep each order's latest version from the order feed read as a stream."""
-    ws = Workspace.fresh(spark, "order_status")
+    ws = result_workspace(spark, "order_status", checkpoint)
     return run_keyed_stream(
         ws, latest_orders(read_feed(spark, data_dir, "shop_orders")), "order_status", ["order_id"],
         F.floor(F.col("order_id") / ORDER_ID_BLOCK).cast("bigint"), checkpoint,

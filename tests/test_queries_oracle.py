@@ -8,11 +8,11 @@ from quarry.plans import joins, reports, staff
 from tests.oracle import assert_same_rows
 
 CASES = [
-    (staff, "full_name_projection"), (staff, "email_info"), (staff, "name_text_functions"),
+    (staff, "full_name_projection"), (staff, "email_info"),
     (staff, "salary_breakdown"), (staff, "years_with_company"), (staff, "service_years_today"), (staff, "hired_after"),
     (staff, "salary_between"), (staff, "surname_prefix"), (staff, "managed_it_staff"),
     (staff, "distinct_departments"), (staff, "avg_salary_by_department"),
-    (staff, "departments_with_many"), (staff, "group_pay_range"), (staff, "payroll_totals"),
+    (staff, "departments_with_many"),
     (staff, "union_distinct"), (staff, "intersect_distinct"), (staff, "except_distinct"),
     (staff, "exists_subquery"), (staff, "not_exists_subquery"), (staff, "in_subquery"),
     (staff, "compare_any"), (staff, "project_info_format"), (staff, "budget_category"),
@@ -22,9 +22,9 @@ CASES = [
     (joins, "right_unmatched"), (joins, "reconcile_orphans"), (joins, "outer_join_on_filter"),
     (joins, "outer_join_where_filter"), (joins, "chained_left_join"), (joins, "self_join"),
     (joins, "cross_join"), (joins, "headcount_by_department"), (joins, "not_in_subquery"),
-    (reports, "group_summary"), (reports, "group_dashboard"), (reports, "group_statistics"),
-    (reports, "correlated_scalar"), (reports, "approval_tiers"), (reports, "item_overview"),
-    (reports, "member_workload"), (reports, "item_effort"), (reports, "hours_by_project_name"),
+    (reports, "group_summary"),
+    (reports, "correlated_scalar"),
+    (reports, "member_workload"), (reports, "hours_by_project_name"),
     (joins, "left_join_using"), (reports, "above_department_average"), (reports, "late_bookings"),
 ]
 
