@@ -278,8 +278,10 @@ def made_pages(paragraphs: list[str], others: list[str], seed: int = 5) -> Itera
 
 def train_labeller(pages: DataFrame, html_col: str = "html") -> Labeller:
     """A labeller for the language and topics of ``pages``, from at most SAMPLE_PAGES of them."""
-    sample = (pages.select(F.xxhash64(html_col).alias("h"), F.col(html_col).alias("html")).where("html is not null")
-              .orderBy("h").limit(SAMPLE_PAGES).collect())
+    # Only hashes are ranked, so that tasks don't send whole pages to be compared.
+    rows = pages.select(F.xxhash64(*pages.columns).alias("h"), F.col(html_col).alias("html")).where("html is not null")
+    last = rows.select("h").orderBy("h").limit(SAMPLE_PAGES).agg(F.max("h")).first()[0]
+    sample = rows.where(F.col("h") <= F.lit(last)).limit(SAMPLE_PAGES).collect()
     paragraphs, others = [], []
     for row in sample:
         inside = {_element(f"<{t}>")[1][0] for t in ("article", "main")}
