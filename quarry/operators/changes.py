@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.expressions import hit
+from quarry.operators import declared
 from quarry.sources.catalog import Workspace, checkpoint_dir
 
 
@@ -224,10 +225,13 @@ def apply(ws: Workspace, table: str, change: Change, hint: str | None = None) ->
 
     The affected rows are written first, from the old state.  A replacement
     then swaps the next state in; an append adds the new rows and records the
-    new high-water mark of a generated key.
+    new high-water mark of a generated key.  A change that breaks a rule adopted for the
+    table is refused before anything is written.
     """
     if change.ambiguous_policy == "raise" and not change.ambiguous.isEmpty():
         raise ValueError(f"update of {table}: some rows match more than one source row")
+    declared.enforce(ws, table, ws.table(table).unionByName(change.appended) if change.mode == "append"
+                     else change.next_state)
     stored = ws.stage(hint or f"{table}_affected", change.affected)
     if change.mode == "append":
         ws.append(table, change.appended)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.expressions import dec, full_name, hit, scaled
-from quarry.operators import changes, integrity, views
+from quarry.operators import changes, declared, integrity, views
 from quarry.plans import audit, reports
 from quarry.sources.catalog import Workspace, checkpoint_dir, schema_ddl
 from quarry.sources.tables import ALL_TABLES, TABLE_SCHEMAS, column_names, read_table
@@ -478,10 +478,7 @@ def change_column_type_in(ws: Workspace, table: str, column: str, new_type: str,
     )
     stored = ws.stage(f"{table}_{column}_too_long", bad)
     if stored.isEmpty():
-        ddl = ", ".join(
-            f"`{f.name}` {new_type if f.name == column else f.dataType.simpleString()}" for f in t.schema.fields
-        )
-        ws.replace(table, t, columns_ddl=ddl)
+        ws.redefine(table, t, ws.column_types(table) | {column: new_type}, {})
     return stored
 
 
@@ -507,25 +504,17 @@ def migrate(ws: Workspace, table: str, add: dict[str, str] | None = None,
     ``add`` appends NULL columns; ``add_with_default`` appends columns
     backfilled with, and later defaulting to, a SQL literal; ``retype``
     casts columns (ANSI casts fail on values that do not fit); ``drop``
-    removes columns.
+    removes columns.  Types and defaults of all other columns stay as declared.
     """
     add, add_with_default = add or {}, add_with_default or {}
     retype, drop = retype or {}, drop or []
-    t = ws.table(table)
-    cols, ddl = [], []
-    for f in t.schema.fields:
-        if f.name in drop:
-            continue
-        typ = retype.get(f.name, f.dataType.simpleString())
-        cols.append(F.col(f.name).cast(typ).alias(f.name))
-        ddl.append(f"`{f.name}` {typ}")
-    for name, typ in add.items():
-        cols.append(F.lit(None).cast(typ).alias(name))
-        ddl.append(f"`{name}` {typ}")
-    for name, (typ, literal) in add_with_default.items():
-        cols.append(F.expr(literal).cast(typ).alias(name))
-        ddl.append(f"`{name}` {typ} DEFAULT {literal}")
-    return ws.replace(table, t.select(*cols), columns_ddl=", ".join(ddl))
+    types = {c: retype.get(c, t) for c, t in ws.column_types(table).items() if c not in drop}
+    cols = [F.col(c).cast(t).alias(c) if c in retype else F.col(c) for c, t in types.items()]
+    cols += [F.lit(None).cast(t).alias(c) for c, t in add.items()]
+    cols += [F.expr(literal).cast(t).alias(c) for c, (t, literal) in add_with_default.items()]
+    types |= add | {c: t for c, (t, _) in add_with_default.items()}
+    return ws.redefine(table, ws.table(table).select(*cols), types,
+                       {c: literal for c, (_, literal) in add_with_default.items()})
 
 
 def employees_schema_migration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -659,25 +648,6 @@ def hr_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_load_in(ws, ["departments", "employees", "projects"])
 
 
-RULES_PROPERTY = "quarry.rules"
-
-
-def validate_existing_in(ws: Workspace, table: str, rules, key: str) -> DataFrame:
-    """Check new rules against the rows a table already holds.
-
-    The rules are adopted -- their names recorded in the table's
-    ``quarry.rules`` property -- only when no stored row breaks them, as
-    adding a constraint or a unique index does.  Returns the stored
-    violations.
-    """
-    found = ws.stage(f"{table}_rule_check", integrity.violations(ws.table(table), rules, key))
-    if found.isEmpty():
-        known = [r for r in ws.properties(table).get(RULES_PROPERTY, "").split(",") if r]
-        names = known + [r.name for r in rules if r.name not in known]
-        ws.set_properties(table, {RULES_PROPERTY: ",".join(names)})
-    return found
-
-
 def shop_rules(customers: DataFrame, products: DataFrame, orders: DataFrame, lines: DataFrame):
     """Declared rules of the shop tables (rule name, kind and meaning)."""
     return {
@@ -813,39 +783,17 @@ UNION ALL SELECT 'order_details', order_detail_id FROM l
 """
 
 
-def cascade_delete_customers(ws: Workspace, where) -> DataFrame:
-    """Delete customers matching ``where`` with their orders and order lines.
+CUSTOMER_KEYS = [declared.Key("shop_orders", "customer_id", "shop_customers", "customer_id"),
+                 declared.Key("order_details", "order_id", "shop_orders", "order_id")]
 
-    Every level is a semi join (what goes) and an anti join (what stays).
-    All outputs are staged before any table is replaced, and children are
-    replaced before parents, so no committed state has an orphan.
-    """
-    customers, orders, lines = (ws.table(t) for t in ("shop_customers", "shop_orders", "order_details"))
-    gone_customers = customers.where(hit(where)).select("customer_id").distinct()
-    gone_customers = ws.stage("cascade_customers", gone_customers)
-    gone_orders = ws.stage(
-        "cascade_orders", orders.join(gone_customers, "customer_id", "left_semi").select("order_id").distinct()
-    )
-    gone_lines = ws.stage(
-        "cascade_lines", lines.join(gone_orders, "order_id", "left_semi").select("order_detail_id").distinct()
-    )
-    next_lines = lines.join(gone_orders, "order_id", "left_anti")
-    next_orders = orders.join(gone_customers, "customer_id", "left_anti")
-    next_customers = customers.join(gone_customers, "customer_id", "left_anti")
-    staged = {
-        "order_details": ws.prepare("order_details", next_lines),
-        "shop_orders": ws.prepare("shop_orders", next_orders),
-        "shop_customers": ws.prepare("shop_customers", next_customers),
-    }
-    for t in ("order_details", "shop_orders", "shop_customers"):
-        ws.commit(t, staged[t])
-    return (
-        gone_customers.select(F.lit("shop_customers").alias("table_name"), F.col("customer_id").alias("row_key"))
-        .unionByName(gone_orders.select(F.lit("shop_orders").alias("table_name"), F.col("order_id").alias("row_key")))
-        .unionByName(
-            gone_lines.select(F.lit("order_details").alias("table_name"), F.col("order_detail_id").alias("row_key"))
-        )
-    )
+
+def cascade_delete_customers(ws: Workspace, where) -> DataFrame:
+    """Delete customers matching ``where`` with their orders and order lines."""
+    doomed = ws.table("shop_customers").where(hit(where)).select("customer_id")
+    gone = declared.cascade_delete(ws, "shop_customers", doomed, CUSTOMER_KEYS)
+    keys = lambda t, key: gone[t].select(F.lit(t).alias("table_name"), F.col(key).alias("row_key")).distinct()
+    return (keys("shop_customers", "customer_id").unionByName(keys("shop_orders", "order_id"))
+            .unionByName(keys("order_details", "order_detail_id")))
 
 
 def customer_cascade_delete(spark: SparkSession, data_dir: str,

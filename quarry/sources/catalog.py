@@ -274,6 +274,17 @@ class Workspace:
                 out[field.name] = text
         return out
 
+    def column_types(self, name: str) -> dict[str, str]:
+        """Column types as declared, with the length limits of text."""
+        return {f.name: f.metadata.get("__CHAR_VARCHAR_TYPE_STRING", f.dataType.simpleString())
+                for f in self.table(name).schema.fields}
+
+    def redefine(self, name: str, rows: DataFrame, types: dict[str, str], defaults: dict[str, str]) -> DataFrame:
+        """Replace a table by ``rows`` with the columns in ``types``; other defaults than given ones are kept."""
+        kept = self.defaults(name) | defaults
+        ddl = ", ".join(f"`{c}` {t}" + (f" DEFAULT {kept[c]}" if c in kept else "") for c, t in types.items())
+        return self.replace(name, rows, columns_ddl=ddl)
+
     # -- views -------------------------------------------------------------
     def view_name(self, name: str) -> str:
         return self.qualified(name)

@@ -163,15 +163,14 @@ def test_typed_load_law_loaded_plus_quarantined_equals_input(spark, mid_dir):
 
 
 def test_rules_are_adopted_only_when_stored_rows_pass(spark, small_dir):
-    from quarry.operators import integrity
+    from quarry.operators.declared import StoredRule, adopt, adopted_rules
 
     ws = M.open_workspace(spark, small_dir, "t_adopt", ["departments", "employees"])
-    ok = M.validate_existing_in(ws, "departments", [integrity.unique("unique:dept_id", "dept_id")], "dept_id")
-    assert ok.count() == 0
-    assert ws.properties("departments")[M.RULES_PROPERTY] == "unique:dept_id"
-    bad = M.validate_existing_in(ws, "employees", [integrity.unique("unique:emp_id", "emp_id")], "emp_id")
-    assert bad.count() > 0
-    assert M.RULES_PROPERTY not in ws.properties("employees")
+    rule = StoredRule("unique:dept_id", "unique", ("dept_id",))
+    assert adopt(ws, "departments", [rule]) == {"unique:dept_id": 0}
+    assert [r.name for r in adopted_rules(ws, "departments")] == ["unique:dept_id"]
+    assert adopt(ws, "employees", [StoredRule("unique:emp_id", "unique", ("emp_id",))])["unique:emp_id"] > 0
+    assert adopted_rules(ws, "employees") == []
 
 
 def test_conditional_insert_twice_adds_nothing(spark, small_dir):
