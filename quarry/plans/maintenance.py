@@ -940,8 +940,6 @@ FROM {ws.qualified('departments')} d LEFT JOIN e ON d.dept_id = e.dept_id LEFT J
 """
 
 
-
-
 def dept_summary_materialize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute and store the department summary with its definition."""
     ws = open_workspace(spark, data_dir, "dept_summary", ["departments", "employees", "projects"])
