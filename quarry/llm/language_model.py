@@ -8,6 +8,9 @@ pairs up by binary search, so no process ever holds the model.
 Tokens are runs of anything but ASCII white space, with A to Z lower-cased, and one end
 for each text.  A word's number is its place in the sorted word table, and a pair's key
 is made of two such numbers, so pairs never collide.
+
+A word that makes up more than an even share of all tokens would fill one task with its
+pairs.  Such frequent words have their pairs cut into slices by the second word.
 """
 
 from __future__ import annotations
@@ -122,6 +125,16 @@ def _previous(numbers: np.ndarray, starts: np.ndarray, begin: int) -> np.ndarray
     return before
 
 
+def _pair_keys(first: np.ndarray, second: np.ndarray, frequent: np.ndarray, words: int) -> np.ndarray:
+    """One number for each pair; below -1 if the first word is frequent, so that its slices lie apart."""
+    keys = first * (words + 1) + second
+    return np.where(frequent, -2 - keys, keys)
+
+
+def _pair_words(keys: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+    return np.divmod(np.where(keys < 0, -2 - keys, keys), words + 1)
+
+
 def _discounts(n: list[int]) -> list[float]:
     """What is taken off counts of 1, 2 and more, from how many counts are 1, 2, 3 and 4."""
     y = n[0] / (n[0] + 2 * n[1]) if n[0] else 0.5
@@ -157,9 +170,12 @@ class Model:
         first = np.append(numbers, self.words)  # the last one begins a text
         order = np.argsort(first)
         context = np.zeros((len(first), 4))
-        context[order] = _open(f"{self.folder}/contexts").find(first[order])[1]
+        place, own = _open(f"{self.folder}/frequent").find(first[order])
+        context[order] = own + _open(f"{self.folder}/contexts").find(first[order])[1]
+        frequent = np.zeros(len(first), bool)
+        frequent[order] = place >= 0
         before = _previous(index, starts, len(numbers))
-        keys = first[before] * (self.words + 1) + numbers[index]
+        keys = _pair_keys(first[before], numbers[index], frequent[before], self.words)
         keys[(first[before] < 0) | (numbers[index] < 0)] = -1
         distinct, back = np.unique(keys, return_inverse=True)
         pair = _open(f"{self.folder}/pairs").find(distinct)[1][back, 0]
@@ -186,7 +202,7 @@ def train(docs: DataFrame, text_col: str = "text", folder: str | None = None) ->
     """Count all texts of ``docs`` and store the model in ``folder``, by default a new shared one.
 
     A NULL or empty text counts as one end.  No rows give a model that knows no word.
-    The successors of one word have to fit in a task's memory, at 12 bytes each.
+    Tasks grow with the corpus divided by ``spark.sql.shuffle.partitions``, whatever its words are.
     """
     folder = folder or shared_folder(docs.sparkSession)
     texts = docs.select(F.col(text_col).alias("text"))
@@ -202,25 +218,41 @@ def train(docs: DataFrame, text_col: str = "text", folder: str | None = None) ->
     report = store(texts.mapInArrow(count_words, schema), f"{folder}/words",
                    lambda keys, n: ([0, 1], [int(n.sum()), len(keys)]))
     totals = dict(report.groupBy("id").agg(F.sum("n")).collect())
-    words = totals.get(1, 0)
-    per_part = max(1, words >> (64 - shift))
+    words, parts = totals.get(1, 0), 1 << (64 - shift)
+    per_part = max(1, words // parts)
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches):
-            index, numbers, _, starts = _numbered(chunk, folder)
-            second = numbers[index]
-            yield _counted(_previous(second, starts, words) * (words + 1) + second,
-                           lambda keys: keys // (words + 1) // per_part)
+            index, numbers, counts, starts = _numbered(chunk, folder)
+            firsts = np.append(numbers, words)  # the last one begins a text, as often as texts end
+            slices = np.ceil(np.append(counts, counts[index[-1]]) * parts / totals[0]).astype(np.int64)
+
+            def part(keys: np.ndarray) -> np.ndarray:
+                first, second = _pair_words(keys, words)
+                own = slices[np.searchsorted(firsts, first)]
+                return np.where(keys < 0, -1 - first * 2 * parts - second * own // (words + 1), first // per_part)
+
+            before = _previous(index, starts, len(numbers))
+            yield _counted(_pair_keys(firsts[before], numbers[index], slices[before] > 1, words), part)
 
-    os.makedirs(f"{folder}/contexts", exist_ok=True)
+    for kind in ("contexts", "frequent"):
+        os.makedirs(f"{folder}/{kind}", exist_ok=True)
 
     def describe(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Store each first word's totals; report how many pairs end in each word, and counts of 1 to 4 as ids -1 to -4."""
-        first, start = np.unique(keys // (words + 1), return_index=True)
-        kinds = [np.add.reduceat(x.astype(np.int64), start) for x in (n, n == 1, n == 2, n > 2)]
-        _save(f"{folder}/contexts", first, np.stack(kinds, axis=1))
-        last, times = np.unique(keys % (words + 1), return_counts=True)
-        return np.append(last, [-1, -2, -3, -4]), np.append(times, [(n == k).sum() for k in (1, 2, 3, 4)])
+        """Store each first word's totals; report how many pairs end in each word, and counts of 1 to 4 as ids -1 to -4.
+
+        A slice has only a part of a frequent word's four totals and reports them as ids from -5 down.
+        """
+        first, second = _pair_words(keys, words)
+        first, start = np.unique(first, return_index=True)
+        kinds = np.stack([np.add.reduceat(x.astype(np.int64), start) for x in (n, n == 1, n == 2, n > 2)], axis=1)
+        last, times = np.unique(second, return_counts=True)
+        ids, found = [-1, -2, -3, -4], [(n == k).sum() for k in (1, 2, 3, 4)]
+        if keys[0] < 0:
+            ids, found = [*ids, *(-5 - 4 * first[0] - np.arange(4))], [*found, *kinds[0]]
+        else:
+            _save(f"{folder}/contexts", first, kinds)
+        return np.append(last, ids), np.append(times, found)
 
     ends = store(texts.mapInArrow(count_pairs, schema), f"{folder}/pairs", describe)
     follows = store(ends.select(F.expr(f"if(id < 0, -1, id div {PART_WORDS})").alias("part"), F.col("id").alias("key"), "n"),
@@ -229,6 +261,9 @@ def train(docs: DataFrame, text_col: str = "text", folder: str | None = None) ->
                         [*n[keys < 0], n[keys >= 0].sum(), *((n[keys >= 0] == k).sum() for k in (1, 2, 3, 4)), (keys >= 0).sum()]))
     found = dict(follows.groupBy("id").agg(F.sum("n")).collect())
     get = lambda i: int(found.get(i, 0))
+    frequent = np.array(sorted({(-5 - i) // 4 for i in found if i < -4}), np.int64)  # fewer than ``parts`` words
+    if len(frequent):
+        _save(f"{folder}/frequent", frequent, np.array([[get(-5 - 4 * int(w) - k) for k in range(4)] for w in frequent]))
     off = _discounts([get(k) for k in (1, 2, 3, 4)])
     rest = off[0] * get(1) + off[1] * get(2) + off[2] * (get(5) - get(1) - get(2))
     return Model(folder, int(totals.get(0, 0)), words, get(0), _discounts([get(-k) for k in (1, 2, 3, 4)]), off,

@@ -15,6 +15,7 @@ TRAIN = ["a b a b c", "A b c c", "b a", None, "", "a a a a b", "d é d"] * 3 + [
 def test_scores_match_formula(spark):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(TRAIN)], "doc_id long, text string")
     model = lm.train(docs.withColumn("part", F.lit(1)))
+    assert 0 < len(lm.SortedTable(f"{model.folder}/frequent")) < len(lm.SortedTable(f"{model.folder}/words"))
     sents = [(t or "").lower().split() + ["</s>"] for t in TRAIN]
     count = Counter(w for s in sents for w in s)
     pairs = Counter(p for s in sents for p in zip(["<s>", *s], s))
