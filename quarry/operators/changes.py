@@ -5,7 +5,7 @@ Each change is a pure transform from a table's current rows to a
 ``RETURNING`` would give).  ``apply`` then stores both in a
 :class:`~quarry.sources.catalog.Workspace`: the affected rows are
 materialized first, from the old state, and only then is the table replaced,
-so returned rows never depend on data that the swap retires.
+so returned rows never depend on data that the change replaces.
 
 Semantics follow SQL:
 
@@ -224,7 +224,7 @@ def apply(ws: Workspace, table: str, change: Change, hint: str | None = None) ->
     """Store a change and return its affected rows, materialized.
 
     The affected rows are written first, from the old state.  A replacement
-    then swaps the next state in; an append adds the new rows and records the
+    then publishes the next state; an append adds the new rows and records the
     new high-water mark of a generated key.  A change that breaks a rule adopted for the
     table is refused before anything is written.
     """

@@ -1,7 +1,7 @@
 """Published views, writes through views, and materialized results.
 
 **Views** are catalog views over table names, so they follow a table that is
-replaced by a swap.  Replacing a view may only append columns: the old
+replaced by a new version.  Replacing a view may only append columns: the old
 column names must be a prefix of the new ones, which Spark itself does not
 check.
 
@@ -13,8 +13,8 @@ the view's own predicate would hide is rejected; unknown counts as hidden.
 
 **Materialized results** are Parquet tables that remember their defining
 query (``quarry.definition``) and whether they hold data
-(``quarry.populated``).  Reading an unpopulated result fails instead of
-returning no rows.  A full refresh recomputes and swaps the table; a keyed
+(``quarry.populated``).  Reading an unpopulated result, by whatever way,
+fails instead of returning no rows.  A full refresh recomputes and replaces the table; a keyed
 refresh recomputes, compares old and new rows per key, and applies only the
 difference -- readers see the old or the new result, never a mix.
 """
@@ -142,7 +142,11 @@ def materialize(ws: Workspace, name: str, definition_sql: str, with_data: bool =
     props = {DEFINITION: definition_sql, POPULATED: "true" if with_data else "false"}
     ws.create(name, schema_ddl(result), props)
     if with_data:
-        result.write.insertInto(ws.qualified(name))
+        ws.append(name, result)
+    else:
+        columns = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in result.schema)
+        ws.publish(name, ws.stored(name), f"SELECT {columns} FROM VALUES (1) AS one_row(n) "
+                                          f"WHERE raise_error('{name} has not been populated; refresh it first') IS NULL")
 
 
 class NotPopulated(RuntimeError):
@@ -156,7 +160,7 @@ def read_materialized(ws: Workspace, name: str) -> DataFrame:
 
 
 def refresh_full(ws: Workspace, name: str) -> DataFrame:
-    """Recompute a materialized result and swap it in, keeping its definition."""
+    """Recompute a materialized result and publish it, keeping its definition."""
     definition = ws.properties(name)[DEFINITION]
     ws.replace(name, ws.spark.sql(definition))
     ws.set_properties(name, {POPULATED: "true"})

@@ -722,8 +722,9 @@ SELECT DISTINCT table_name, row_key, rule FROM v
 
 def validated_load_in(ws: Workspace, incoming: dict[str, DataFrame]) -> DataFrame:
     """Check incoming shop tables against their rules and load each table
-    only if none of its rows breaks one.  Foreign keys are checked against
-    the incoming parent rows.  Returns the violations, also stored."""
+    only if none of its rows breaks one; it then takes the place of an earlier
+    load.  Foreign keys are checked against the incoming parent rows.  Returns
+    the violations, also stored."""
     rules = shop_rules(*(incoming[t] for t in SHOP_TABLE_ORDER))
     found = None
     for t in SHOP_TABLE_ORDER:
@@ -737,7 +738,7 @@ def validated_load_in(ws: Workspace, incoming: dict[str, DataFrame]) -> DataFram
     broken = {r.table_name for r in stored.select("table_name").distinct().collect()}
     for t in SHOP_TABLE_ORDER:
         if t not in broken:
-            ws.write(f"{t}_loaded", incoming[t])
+            (ws.replace if ws.exists(f"{t}_loaded") else ws.write)(f"{t}_loaded", incoming[t])
     return stored
 
 
@@ -948,7 +949,7 @@ def dept_summary_materialize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_full(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the summary, then recompute it in full and swap it in."""
+    """Store the summary, then recompute it in full and replace it."""
     ws = open_workspace(spark, data_dir, "dept_summary_refresh", ["departments", "employees", "projects"])
     views.materialize(ws, "dept_summary_mv", dept_summary_sql(ws))
     return views.refresh_full(ws, "dept_summary_mv")

@@ -2,24 +2,24 @@
 
 Plain Parquet tables cannot be updated in place, and Spark refuses to
 overwrite a table that the same plan is reading.  A ``Workspace`` therefore
-changes a table by *replacement*: it writes the next state into a staged
-table declared like the current one (same columns, types and column
-defaults), carries the table properties over, and then swaps names.  SQL
-views refer to tables by name, so they follow the swap.
+keeps each table as a *version* with a name of its own and publishes it
+through a view under the table's name.  A change writes the next version,
+declared like the current one (columns, types, defaults, partitioning and
+properties), and then points the view at it in one catalog operation, so
+readers always find the table, either the old state or the new.
 
 Source data enters a workspace as *external* tables over existing Parquet
-locations (``attach``).  Replacing an attached table never touches its files:
-the swap only retires the catalog entry, and dropping an external table
-removes metadata only.  A managed table is dropped only if this workspace
-object created it in the same run; anything older is left retired under a
-``__retired_`` name for its owner to inspect.
+locations (``attach``).  Dropping an external table removes metadata only, so
+its files are never touched.  Replaced managed versions are dropped if they
+were made in the same run; older ones are left for their owner to inspect.
 
 Table properties written by the library use the ``quarry.`` prefix:
 
 * ``quarry.high_water.<column>`` -- the highest key ever handed out, so that
   deleted keys are never reused;
 * ``quarry.populated`` and ``quarry.definition`` -- state of a materialized
-  result and the SQL that defines it.
+  result and the SQL that defines it;
+* ``quarry.version`` -- on a published view, the table that holds its rows.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 PROPERTY_PREFIX = "quarry."
+VERSION = PROPERTY_PREFIX + "version"
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
@@ -62,6 +63,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def _properties_sql(properties: dict[str, str]) -> str:
+    return "(" + ", ".join(f"{_sql_text(k)} = {_sql_text(v)}" for k, v in properties.items()) + ")"
+
+
 def schema_ddl(df_or_schema, defaults: dict[str, str] | None = None) -> str:
     """Column list DDL (``a bigint, b string, ...``) from a schema."""
     schema = df_or_schema.schema if hasattr(df_or_schema, "schema") else df_or_schema
@@ -78,10 +83,11 @@ def schema_ddl(df_or_schema, defaults: dict[str, str] | None = None) -> str:
 class Workspace:
     """Tables of one namespace in the session catalog."""
 
+    _made: set[str] = set()  # managed tables made in this run, by qualified name
+
     def __init__(self, spark: SparkSession, namespace: str, create: bool = True):
         self.spark = spark
         self.namespace = _check_name(namespace)
-        self._made: set[str] = set()
         if create:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.namespace}`")
 
@@ -100,16 +106,26 @@ class Workspace:
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
 
-    def _token(self) -> str:
-        return uuid.uuid4().hex[:10]
+    def stored(self, name: str) -> str:
+        """The table that holds the rows of ``name``: its current version, or itself if it has none."""
+        return self._own_properties(name).get(VERSION, name)
+
+    def _version(self, name: str) -> str:
+        return f"{_check_name(name)}__{uuid.uuid4().hex[:10]}"
+
+    def publish(self, name: str, version: str, select_sql: str | None = None) -> None:
+        """Let readers of ``name`` see ``version`` from now on."""
+        select_sql = select_sql or f"SELECT * FROM {self.qualified(version)}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} "
+                       f"TBLPROPERTIES {_properties_sql({VERSION: version})} AS {select_sql}")
 
     # -- creating tables ---------------------------------------------------
     def attach(self, name: str, path: str, columns_ddl: str | None = None) -> DataFrame:
         """Register existing Parquet data as an external table."""
-        cols = f"({columns_ddl}) " if columns_ddl else ""
-        self.spark.sql(
-            f"CREATE TABLE {self.qualified(name)} {cols}USING parquet LOCATION {_sql_text(path)}"
-        )
+        self._refuse_existing(name)
+        cols, version = f"({columns_ddl}) " if columns_ddl else "", self._version(name)
+        self.spark.sql(f"CREATE TABLE {self.qualified(version)} {cols}USING parquet LOCATION {_sql_text(path)}")
+        self.publish(name, version)
         return self.table(name)
 
     def attach_tables(self, data_dir: str, names) -> None:
@@ -119,35 +135,48 @@ class Workspace:
         for name in names:
             self.attach(name, table_path(data_dir, name), TABLE_SCHEMAS[name])
 
-    def create(self, name: str, columns_ddl: str, properties: dict[str, str] | None = None) -> None:
+    def _refuse_existing(self, name: str) -> None:
+        if self.exists(name):
+            raise ValueError(f"{self.qualified(name)} already exists")
+
+    def _make(self, version: str, declaration: str) -> str:
+        self.spark.sql(f"CREATE TABLE {self.qualified(version)} {declaration}")
+        self._made.add(self.qualified(version))
+        return version
+
+    def create(self, name: str, columns_ddl: str, properties: dict[str, str] | None = None,
+               partitioned_by: list[str] | None = None) -> None:
         """Create an empty managed table from a column list DDL."""
-        props = ""
+        self._refuse_existing(name)
+        version = self._make(self._version(name), self._declaration(columns_ddl, partitioned_by))
         if properties:
-            props = " TBLPROPERTIES (" + ", ".join(
-                f"{_sql_text(k)} = {_sql_text(v)}" for k, v in properties.items()
-            ) + ")"
-        self.spark.sql(f"CREATE TABLE {self.qualified(name)} ({columns_ddl}) USING parquet{props}")
-        self._made.add(name)
+            self.set_properties(version, properties)
+        self.publish(name, version)
 
-    def create_like(self, name: str, source: str) -> None:
-        """Create an empty managed table declared like ``source``, defaults included."""
-        self.spark.sql(f"CREATE TABLE {self.qualified(name)} LIKE {self.qualified(source)} USING parquet")
-        self._made.add(name)
+    @staticmethod
+    def _declaration(columns_ddl: str, partitioned_by: list[str] | None = None) -> str:
+        parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partitioned_by)})" if partitioned_by else ""
+        return f"({columns_ddl}) USING parquet{parts}"
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Store a DataFrame as a new managed table and return the stored rows."""
         self.create(name, schema_ddl(df))
-        df.write.insertInto(self.qualified(name))
+        df.write.insertInto(self.qualified(self.stored(name)))
         return self.table(name)
 
     def stage(self, hint: str, df: DataFrame) -> DataFrame:
         """Materialize a DataFrame under a fresh name; the result no longer
         depends on the tables it was computed from."""
-        return self.write(f"{_check_name(hint)}__{self._token()}", df)
+        staged = self._make(self._version(hint), self._declaration(schema_ddl(df)))
+        df.write.insertInto(self.qualified(staged))
+        return self.table(staged)
+
+    def _kind(self, name: str) -> str:
+        return self.spark.catalog.getTable(f"{self.namespace}.{name}").tableType
 
     def is_attached(self, name: str) -> bool:
         """Whether a table is external data registered with ``attach``."""
-        return self.spark.catalog.getTable(f"{self.namespace}.{name}").tableType == "EXTERNAL"
+        return self._kind(self.stored(name)) == "EXTERNAL"
 
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows, matching columns by name.
@@ -161,65 +190,58 @@ class Workspace:
         if self.is_attached(name):
             self.replace(name, current.unionByName(rows))
         else:
-            rows.write.insertInto(self.qualified(name))
+            rows.write.insertInto(self.qualified(self.stored(name)))
 
-    def prepare(self, name: str, df: DataFrame, columns_ddl: str | None = None) -> str:
-        """Write the next content of table ``name`` into a staged table and
-        return its name; ``commit`` puts it in place.
+    def prepare(self, name: str, df: DataFrame, columns_ddl: str | None = None,
+                partitioned_by: list[str] | None = None) -> str:
+        """Write the next version of table ``name`` and return the version's
+        name; ``commit`` puts it in place.
 
-        The staged table is declared like the current one (columns, types and
-        defaults) unless a new column list is given (schema migration).
+        It is declared like the current one (columns, types, defaults and
+        partitioning) unless a new column list is given (schema migration).
         """
-        staged = f"{name}__staged_{self._token()}"
-        if columns_ddl is None:
-            self.create_like(staged, name)
-        else:
-            self.create(staged, columns_ddl)
-        target_cols = self.table(staged).columns
-        df.select(*target_cols).write.insertInto(self.qualified(staged))
+        declaration = (f"LIKE {self.qualified(self.stored(name))} USING parquet" if columns_ddl is None
+                       else self._declaration(columns_ddl, partitioned_by))
+        staged = self._make(self._version(name), declaration)
+        df.select(*self.table(staged).columns).write.insertInto(self.qualified(staged))
         return staged
 
     def commit(self, name: str, staged: str) -> DataFrame:
-        """Carry the table's properties over to ``staged`` and swap it in."""
+        """Carry the table's properties over to the version ``staged`` and publish it."""
         props = self.properties(name)
         props.update(self._raised_high_water(name, props))
         if props:
             self.set_properties(staged, props)
-        self.swap(name, staged)
+        old = self.stored(name)
+        if old == name:  # made outside the workspace, so its name has to be freed first
+            old = self._version(name)
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} RENAME TO {self.qualified(old)}")
+        self.publish(name, staged)
+        self._discard(old)
         return self.table(name)
 
-    def replace(self, name: str, df: DataFrame, columns_ddl: str | None = None) -> DataFrame:
+    def replace(self, name: str, df: DataFrame, columns_ddl: str | None = None,
+                partitioned_by: list[str] | None = None) -> DataFrame:
         """Make ``df`` the new content of table ``name`` (prepare, then commit)."""
-        return self.commit(name, self.prepare(name, df, columns_ddl))
-
-    def swap(self, name: str, staged: str) -> None:
-        """Put ``staged`` in the place of ``name`` and retire the old table."""
-        retired = f"{name}__retired_{self._token()}"
-        self.spark.sql(f"ALTER TABLE {self.qualified(name)} RENAME TO {self.qualified(retired)}")
-        self.spark.sql(f"ALTER TABLE {self.qualified(staged)} RENAME TO {self.qualified(name)}")
-        self._made.discard(staged)
-        was_made = name in self._made
-        self._made.add(name)
-        self._retire(retired, was_made)
-
-    def _retire(self, retired: str, made_here: bool) -> None:
-        if self.is_attached(retired) or made_here:
-            # External: drops catalog metadata only, never the files.
-            self.spark.sql(f"DROP TABLE {self.qualified(retired)}")
+        return self.commit(name, self.prepare(name, df, columns_ddl, partitioned_by))
+
+    def _discard(self, version: str) -> None:
+        """Drop a version nobody is led to any more, unless its data is older than this run."""
+        if self.qualified(version) in self._made or self._kind(version) == "EXTERNAL":
+            self.spark.sql(f"DROP TABLE {self.qualified(version)}")
+            self._made.discard(self.qualified(version))
 
     def drop(self, name: str) -> None:
-        """Drop a table; managed data is deleted only for tables made here."""
+        """Drop a table; managed data is deleted only if it was made in this run."""
         if not self.exists(name):
             return
-        kind = self.spark.catalog.getTable(f"{self.namespace}.{name}").tableType
-        if kind == "EXTERNAL" or name in self._made:
-            self.spark.sql(f"DROP TABLE {self.qualified(name)}")
-            self._made.discard(name)
-        else:
-            self.spark.sql(
-                f"ALTER TABLE {self.qualified(name)} RENAME TO "
-                f"{self.qualified(name + '__retired_' + self._token())}"
-            )
+        version = self.stored(name)
+        if version != name:
+            self.spark.sql(f"DROP VIEW {self.qualified(name)}")
+        elif self.qualified(name) not in self._made:
+            version = self._version(name)
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} RENAME TO {self.qualified(version)}")
+        self._discard(version)
 
     # -- generated keys ------------------------------------------------------
     HIGH_WATER = PROPERTY_PREFIX + "high_water."
@@ -241,7 +263,7 @@ class Workspace:
             return {}
         from pyspark.sql import functions as F
 
-        row = self.table(name).agg(*[F.max(F.col(k)).alias(k) for k in keys]).first()
+        row = self.table(self.stored(name)).agg(*[F.max(F.col(k)).alias(k) for k in keys]).first()
         raised = {}
         for k in keys:
             stored = int(props.get(self.HIGH_WATER + k, "0"))
@@ -250,25 +272,27 @@ class Workspace:
         return raised
 
     # -- properties and defaults ------------------------------------------
-    def properties(self, name: str) -> dict[str, str]:
+    def _own_properties(self, name: str) -> dict[str, str]:
         rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect()
         return {r.key: r.value for r in rows if r.key.startswith(PROPERTY_PREFIX)}
 
+    def properties(self, name: str) -> dict[str, str]:
+        return self._own_properties(self.stored(name))
+
     def set_properties(self, name: str, props: dict[str, str]) -> None:
-        body = ", ".join(f"{_sql_text(k)} = {_sql_text(v)}" for k, v in props.items())
-        self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET TBLPROPERTIES ({body})")
+        self.spark.sql(f"ALTER TABLE {self.qualified(self.stored(name))} SET TBLPROPERTIES {_properties_sql(props)}")
 
     def set_default(self, name: str, column: str, sql_value: str) -> None:
         """Declare a column default for later inserts (existing rows keep theirs)."""
         self.spark.sql(
-            f"ALTER TABLE {self.qualified(name)} ALTER COLUMN `{_check_name(column)}` "
+            f"ALTER TABLE {self.qualified(self.stored(name))} ALTER COLUMN `{_check_name(column)}` "
             f"SET DEFAULT {sql_value}"
         )
 
     def defaults(self, name: str) -> dict[str, str]:
         """Column defaults as SQL expression text."""
         out = {}
-        for field in self.table(name).schema.fields:
+        for field in self.table(self.stored(name)).schema.fields:
             text = field.metadata.get("CURRENT_DEFAULT")
             if text is not None:
                 out[field.name] = text
@@ -277,13 +301,17 @@ class Workspace:
     def column_types(self, name: str) -> dict[str, str]:
         """Column types as declared, with the length limits of text."""
         return {f.name: f.metadata.get("__CHAR_VARCHAR_TYPE_STRING", f.dataType.simpleString())
-                for f in self.table(name).schema.fields}
+                for f in self.table(self.stored(name)).schema.fields}
+
+    def partition_columns(self, name: str) -> list[str]:
+        columns = self.spark.catalog.listColumns(f"{self.namespace}.{self.stored(name)}")
+        return [c.name for c in columns if c.isPartition]
 
     def redefine(self, name: str, rows: DataFrame, types: dict[str, str], defaults: dict[str, str]) -> DataFrame:
-        """Replace a table by ``rows`` with the columns in ``types``; other defaults than given ones are kept."""
+        """Replace a table by ``rows`` with the columns in ``types``; other defaults and the partitioning are kept."""
         kept = self.defaults(name) | defaults
         ddl = ", ".join(f"`{c}` {t}" + (f" DEFAULT {kept[c]}" if c in kept else "") for c, t in types.items())
-        return self.replace(name, rows, columns_ddl=ddl)
+        return self.replace(name, rows, ddl, [c for c in self.partition_columns(name) if c in types])
 
     # -- views -------------------------------------------------------------
     def view_name(self, name: str) -> str:
@@ -294,4 +322,6 @@ class Workspace:
         self.spark.sql(f"{verb} {self.qualified(name)} AS {select_sql}")
 
     def views(self) -> list[str]:
-        return [t.name for t in self.spark.catalog.listTables(self.namespace) if t.tableType == "VIEW"]
+        """Names of the views that are not tables published by ``publish``."""
+        return [t.name for t in self.spark.catalog.listTables(self.namespace)
+                if t.tableType == "VIEW" and self.stored(t.name) == t.name]

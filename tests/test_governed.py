@@ -9,6 +9,7 @@ from quarry.operators import changes
 from quarry.operators.declared import Key, StoredRule, adopt, cascade_delete
 from quarry.plans import audit, governed, hierarchy, maintenance, trends
 from quarry.sources.catalog import Workspace
+from quarry.sources.tables import read_table
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -114,6 +115,52 @@ def test_schema_changes_keep_other_declarations(spark):
     assert ws.column_types("t")["code"] == "varchar(5)" and ws.column_types("t")["extra"] == "varchar(4)"
 
 
+def test_schema_changes_keep_partitioning(spark):
+    ws = Workspace.fresh(spark, "t_parts")
+    ws.create("t", "id long, year int, old string", partitioned_by=["year"])
+    ws.append("t", spark.createDataFrame([(1, "z", 2020), (2, "y", 2021)], "id long, old string, year int"))
+    found = maintenance.migrate(ws, "t", add={"extra": "string"}, drop=["old"])
+    assert ws.partition_columns("t") == ["year"]
+    assert {(r.id, r.year, r.extra) for r in found.collect()} == {(1, 2020, None), (2, 2021, None)}
+    ws.replace("t", ws.table("t").where("id = 1"))
+    assert ws.partition_columns("t") == ["year"] and ws.table("t").count() == 1
+
+
+def test_replaced_versions_are_dropped_and_views_follow(spark):
+    first = Workspace.fresh(spark, "t_versions")
+    first.write("t", spark.range(5))
+    first.create_view("small", f"SELECT id FROM {first.qualified('t')} WHERE id < 3")
+    later = Workspace(spark, first.namespace)
+    for n in (2, 1):
+        later.replace("t", spark.range(n))
+        assert first.table("small").count() == n
+    assert {t.name for t in spark.catalog.listTables(first.namespace)} == {"t", "small", first.stored("t")}
+    assert first.views() == ["small"]
+    later.drop("t")
+    assert not first.exists("t")
+
+
+def test_changing_attached_data_leaves_its_files(spark, tmp_path):
+    spark.range(4).write.parquet(str(tmp_path / "source"))
+    ws = Workspace.fresh(spark, "t_attached")
+    ws.attach("t", str(tmp_path / "source"))
+    ws.replace("t", ws.table("t").where("id > 1"))
+    ws.drop("t")
+    assert spark.read.parquet(str(tmp_path / "source")).count() == 4
+
+
+def test_second_valid_load_takes_the_place_of_the_first(spark, small_dir):
+    """Made-up shop rows that keep all rules, loaded twice."""
+    ws = Workspace.fresh(spark, "t_reload")
+    empty = {t: read_table(spark, small_dir, t).limit(0) for t in maintenance.SHOP_TABLE_ORDER}
+    for n in (3, 2):
+        products = spark.range(1, n + 1).selectExpr(
+            "id AS product_id", "'Lamp' AS product_name", "'' AS description", "'Home' AS category",
+            "CAST(5 AS DECIMAL(12,2)) AS price", "CAST(NULL AS DECIMAL(12,2)) AS discount_price", "1 AS stock_quantity")
+        assert maintenance.validated_load_in(ws, empty | {"products": products}).isEmpty()
+        assert ws.table("products_loaded").count() == n
+
+
 def test_manager_span_counts_cycles_and_trees(spark):
     """Made-up staff: 1, 2 and 3 manage each other in a ring, 4 and 5 hang below 1, 6 manages only itself."""
     rows = [(1, 2, 10), (2, 3, 20), (3, 1, 30), (4, 1, 40), (5, 4, None), (6, 6, 60), (7, 99, 70)]

@@ -164,6 +164,10 @@ def test_unpopulated_result_refuses_reads_until_refreshed(spark, ws):
                       with_data=False)
     with pytest.raises(views.NotPopulated):
         views.read_materialized(ws, "m")
+    for read in (lambda: ws.table("m").collect(), lambda: ws.table("m").count(),
+                 lambda: ws.table("m").where("n > 1").select("dept").collect()):
+        with pytest.raises(Exception, match="has not been populated"):
+            read()
     views.refresh_full(ws, "m")
     assert views.read_materialized(ws, "m").count() == 4
 
