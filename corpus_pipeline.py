@@ -1,7 +1,7 @@
 """From raw documents to a training set: filter, remove copies, mix sources, tokenize.
 
 Each stage takes all documents that the one before it kept and returns them with the
-same columns.  The last one adds the token ids.
+same columns.  The last one adds the token ids and the position in the mix.
 """
 
 from __future__ import annotations
@@ -34,9 +34,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add ``token_ids``; the text is what they decode to."""
+    """Add ``token_ids``; the text is what they decode to.
+
+    Spark does not read files in the order in which they were written, so the documents are
+    put into the order of the mix again, and ``mix_position`` keeps it for later readers.
+    """
     ranks = byte_pairs.tokenizer_ranks()
-    encoded = docs.withColumn("token_ids", byte_pairs.encode_text(spark, F.col("text"), ranks))
+    mixed = mixing.sort_into_mix(docs, saved(mixing.flattened_turns(docs)), position="mix_position")
+    encoded = mixed.withColumn("token_ids", byte_pairs.encode_text(spark, F.col("text"), ranks))
     return encoded.withColumn("text", byte_pairs.decode_ids(spark, F.col("token_ids"), ranks).cast("string"))
 
 

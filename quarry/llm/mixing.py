@@ -84,9 +84,14 @@ def interleave(docs: DataFrame, turns: DataFrame, source: str = "source",
             .select("row", (F.col("turns") / F.col("period")).alias("share"), "block", "slot", "position"))
 
 
-def sort_into_mix(docs: DataFrame, turns: DataFrame, source: str = "source") -> DataFrame:
-    """``docs`` sorted by place in the mix, so that files written from it follow one another in that order."""
-    return place(docs, turns, source).orderBy("slot", "number").select("row.*")
+def sort_into_mix(docs: DataFrame, turns: DataFrame, source: str = "source", position: str | None = None) -> DataFrame:
+    """``docs`` sorted by place in the mix, so that files written from it follow one another in that order.
+
+    Reading the files back may change the order.  A column named ``position``, if wanted,
+    keeps it: it rises along the mix, with gaps.
+    """
+    kept = [(F.col("slot") * BLOCK_ROWS + F.col("number") % BLOCK_ROWS).alias(position)] if position else []
+    return place(docs, turns, source).orderBy("slot", "number").select("row.*", *kept)
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
