@@ -1,14 +1,14 @@
 """Interleave sources so that each keeps to its target share all the way through.
 
-Every source's rows are cut into blocks.  A source with share ``w`` may not start its
-block ``i`` (from 0) before slot ``floor(i / w)`` and has to end it by slot
-``ceil((i + 1) / w)``.  Serving in each slot the released block with the earliest
-deadline meets all deadlines, so after any number of slots a source is less than one
-block ahead of or behind its share.
-
-Shares are whole numbers of turns in a period, and the order of turns repeats with the
-period.  It is therefore worked out once, on a table of a few hundred turns, and every
-row finds its slot there by a join.
+Every source's rows are cut into blocks, and each slot of the mix takes one block.  The
+sources are the leaves of a binary tree in which only groups of similar weight are
+joined.  At each join the slots are dealt to both sides in proportion to their weights,
+evenly to half a slot.  These deviations shrink with every join above a source, so after
+any number of slots it is less than two blocks, and seldom more than one, ahead of or
+behind its share.
+
+A block finds its slot by following the joins from its source to the root.  They are as
+many as the logarithm of the number of sources, so weights can be fine and sources many.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from quarry.llm.common import number_rows, read_table
 
-PERIOD = 400  # turns to share out; each source gets one at least
+PERIOD = 2**30  # turns to share out, so many that rounding to whole ones does not count
+STRETCH = 400  # slots whose rows are numbered together
 BLOCK_ROWS = 32
 FLATTEN = 0.7
 PIECES = 1024
@@ -34,26 +35,37 @@ def flattened_turns(docs: DataFrame, source: str = "source", flatten: float = FL
                     .cast("int").alias("turns")))
 
 
+def joins(turns: DataFrame) -> DataFrame:
+    """Add ``period``, the sum of all turns (below 2**31), and ``path``, the joins from a source to the root.
+
+    On a line, a source takes a piece as long as the largest power of two within its turns.
+    Longer pieces come first, so each starts at a multiple of its length, and halving the
+    whole line again and again gives the tree.
+    """
+    earlier = Window.orderBy(F.desc("size"), "source").rowsBetween(Window.unboundedPreceding, -1)
+    nodes = (turns.select("source", F.col("turns").cast("long"), F.expr("length(bin(turns)) - 1").alias("level"))
+             .withColumn("size", F.expr("shiftleft(1L, level)"))
+             .withColumn("start", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
+             .withColumn("top", F.length(F.bin(F.sum("size").over(Window.partitionBy()))))
+             .withColumn("period", F.sum("turns").over(Window.partitionBy()))
+             .withColumn("level", F.explode(F.sequence("level", "top")))
+             .withColumn("node", F.expr("shiftright(start, level)"))
+             .withColumn("own", F.sum("turns").over(Window.partitionBy("level", "node")))
+             .withColumn("both", F.lead("own").over(Window.partitionBy("source").orderBy("level"))))
+    join = F.when(F.col("both") > F.col("own"), F.struct("level", "own", "both", (F.col("node") % 2).alias("side")))
+    return nodes.groupBy("source", "turns", "period").agg(F.sort_array(F.collect_list(join)).alias("path"))
+
+
+def add_slot(blocks: DataFrame) -> DataFrame:
+    """Replace ``path`` by the ``slot`` of each ``block`` (from 0) of a source."""
+    return blocks.withColumn("slot", F.expr("""
+        block div turns * period + aggregate(path, cast(block % turns AS bigint),
+            (i, at) -> ((2 * i + 1) * at.both - 1 + at.side) div (2 * at.own))""")).drop("path")
+
+
 def turn_order(turns: DataFrame) -> DataFrame:
-    """The slots of one period: ``source``, its ``turn`` from 0, ``slot``, ``turns``, ``period``."""
-    listed = turns.agg(F.sort_array(F.collect_list(F.struct("source", "turns"))).alias("sources"),
-                       F.sum("turns").cast("int").alias("period"))
-    served = F.expr("""
-        aggregate(
-          sequence(0, period - 1),
-          struct(transform(sources, s -> 0) AS done, cast(array() AS array<int>) AS chosen),
-          (state, slot) -> transform(array(array_min(transform(sources, (s, i) ->
-              if(state.done[i] < s.turns AND state.done[i] * period div s.turns <= slot,
-                 struct(cast(ceil((state.done[i] + 1) * period / s.turns) AS int) AS deadline, i AS i),
-                 struct(period + 1 AS deadline, i AS i)))).i),
-            best -> struct(transform(state.done, (d, i) -> if(i = best, d + 1, d)) AS done,
-                           concat(state.chosen, array(best)) AS chosen))[0]
-        ).chosen""")
-    once = Window.partitionBy("source").orderBy("slot")
-    return (listed.where("period > 0").select("sources", "period", F.posexplode(served).alias("slot", "i"))
-            .select(F.expr("sources[i].source").alias("source"), F.expr("sources[i].turns").alias("turns"),
-                    "slot", "period")
-            .withColumn("turn", F.row_number().over(once) - 1))
+    """The slots of one period: ``source``, its ``block`` from 0, ``slot``, ``turns``, ``period``."""
+    return add_slot(joins(turns).withColumn("block", F.explode(F.expr("sequence(0, turns - 1)"))))
 
 
 def place(docs: DataFrame, turns: DataFrame, source: str = "source", block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -61,13 +73,9 @@ def place(docs: DataFrame, turns: DataFrame, source: str = "source", block_rows:
     rows = (docs.select(F.struct(*docs.columns).alias("row"), F.coalesce(F.col(source), F.lit("")).alias("source"),
                         F.xxhash64(*docs.columns).alias("key"))
             .withColumn("piece", F.pmod("key", F.lit(PIECES))))
-    return (number_rows(rows, ["source"], "piece", ["key"], "number")
-            .withColumn("block", F.expr(f"number div {block_rows}"))
-            .join(F.broadcast(turns), "source")
-            .withColumn("turn", F.expr("cast(block % turns AS int)"))
-            .withColumn("cycle", F.expr("block div turns")).drop("turns")
-            .join(F.broadcast(turn_order(turns)), ["source", "turn"])
-            .withColumn("slot", F.col("cycle") * F.col("period") + F.col("slot")))
+    return add_slot(number_rows(rows, ["source"], "piece", ["key"], "number")
+                    .withColumn("block", F.expr(f"number div {block_rows}"))
+                    .join(F.broadcast(joins(turns)), "source"))
 
 
 def interleave(docs: DataFrame, turns: DataFrame, source: str = "source",
@@ -80,7 +88,8 @@ def interleave(docs: DataFrame, turns: DataFrame, source: str = "source",
     its slots are left out and the others keep their shares among themselves.  A NULL
     source is the source ''.  Within a source rows are shuffled by a hash.
     """
-    return (number_rows(place(docs, turns, source, block_rows), [], "cycle", ["slot", "number"], "position")
+    placed = place(docs, turns, source, block_rows).withColumn("stretch", F.expr(f"slot div {STRETCH}"))
+    return (number_rows(placed, [], "stretch", ["slot", "number"], "position")
             .select("row", (F.col("turns") / F.col("period")).alias("share"), "block", "slot", "position"))
 
 

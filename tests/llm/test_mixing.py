@@ -32,6 +32,19 @@ def test_all_rows_are_placed_and_prefixes_keep_the_shares(spark):
     assert [r.slot for r in rows] == sorted(r.slot for r in rows)
 
 
+def test_many_small_sources_leave_a_large_one_its_share(spark):
+    docs = spark.range(30_000).select(
+        F.col("id").alias("doc_id"),
+        F.when(F.col("id") < 10_000, "big").otherwise(F.concat(F.lit("s"), F.col("id") % 1000)).alias("source"))
+    want = 10_000**0.7 / (10_000**0.7 + 1000 * 20**0.7)
+    rows = sorted(mixing.interleave(docs, mixing.flattened_turns(docs), block_rows=1).collect(), key=lambda r: r.position)
+    assert [r.position for r in rows] == list(range(30_000))
+    done = 0
+    for n, r in enumerate(rows[:20_000], 1):  # the small ones last for more than 20,000 rows
+        done += r.row.source == "big"
+        assert abs(done - n * want) < 2
+
+
 def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "a"), (1, "a"), (None, None)], "doc_id long, source string")
     assert mixing.interleave(docs, mixing.flattened_turns(docs)).count() == 3
