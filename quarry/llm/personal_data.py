@@ -34,9 +34,11 @@ STRICT = {
 }
 LOOSE = {
     "email": re.compile(r"(?<![\w.])[\w.+-]{2,64} ?[(\[]?(?:@|\bat\b)[)\]]? ?[\w-]{2,64}(?: ?[(\[]?(?:\.|\bdot\b)[)\]]? ?[a-z]{2,12}\b){1,3}"),
-    "ip": re.compile(r"(?<![\w:])(?:[0-9A-Fa-f]{1,4}:){3,7}:?[0-9A-Fa-f]{1,4}(?![\w:])"),
+    "ip": re.compile(r"(?<![\w:])(?:(?:[0-9A-Fa-f]{1,4}:){3,7}:?[0-9A-Fa-f]{1,4}"
+                     r"|(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,6})?::(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,6})?)(?![\w:])"),
     "card": re.compile(r"(?<![\w.])[0-9]{4}(?:[ ./_-]{1,2}[0-9]{4}){2}[ ./_-]{1,2}[0-9]{1,7}(?![\w.])"),
-    "phone": re.compile(r"(?<![\w.+-])(?:\([0-9]{2,5}\)|[0-9]{2,5})(?:[ ./-]{1,2}[0-9]{2,5}){1,4}(?![\w-])"),
+    "phone": re.compile(r"(?<![\w.+-])(?:\(?[0-9](?:[ ()./-]{0,3}[0-9]){6,14}"
+                        r"|(?:\([0-9]{2,5}\)|[0-9]{2,5})(?:[ ./-]{1,2}[0-9]{2,5}){1,4})(?![\w-])"),
 }
 #: Words near a span that speak for it, by kind, and words that speak for other numbers.
 HINTS = {
@@ -159,17 +161,20 @@ def built_examples(n: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
         if kind == "email":
             return word() + draw.choice([" at ", " (at) ", " [at] ", "@", " @ "]) + word() + draw.choice([" dot ", " (dot) ", " . ", " [dot] "]) + draw.choice(["com", "org", "net", "de"])
         if kind == "ip":
-            return ":".join(f"{draw.randrange(65536):x}" for _ in range(8))
+            groups = [f"{draw.randrange(65536):x}" for _ in range(8)]
+            return draw.choice([":".join(groups), ":".join(groups[:draw.randint(1, 4)]) + "::" + ":".join(groups[4:draw.randint(4, 7)])])
         if kind == "card":
             return draw.choice([".", "/", "  ", "_"]).join(re.findall("....", card()))
-        return draw.choice([f"({number(3)}) {number(3)}-{number(4)}", f"0{number(2)}-{number(3)}-{number(4)}", f"0{number(3)}/{number(6)[:5]} {number(2)}", f"0{number(1)} {number(2)} {number(2)} {number(2)} {number(2)}"])
+        return draw.choice([f"({number(3)}) {number(3)}-{number(4)}", f"0{number(2)}-{number(3)}-{number(4)}", f"0{number(3)}/{number(6)} {number(2)}", f"0{number(1)} {number(2)} {number(2)} {number(2)} {number(2)}",
+                            f"0{number(4)} {number(6)}", f"0{number(3)} {number(7)}", f"0{number(2)} {number(8)}", f"0{number(9)}"])
 
     def other() -> str:
         return draw.choice([
             f"20{number(2)}-0{draw.randint(1, 9)}-{draw.randint(10, 28)}", f"{draw.randint(10, 28)}.{draw.randint(10, 12)}.20{number(2)}",
             f"{number(3)}-{number(3)}", f"{number(2)}/{number(2)}", f"19{number(2)}-20{number(2)}", f"{number(2)}.{number(3)}.{number(3)}",
             f"978-{number(1)}{number(1)}-{number(5)}-{number(3)}-{number(2)}", f"{number(4)}-{number(4)}-{number(4)}-{number(4)}",
-            f"{number(2)}:{number(2)}:{number(2)}:{number(2)}", f"{word()} at {word()}. {word()}", f"look at {word()}.{word()[:4]}", f"{number(3)} {number(3)} {number(3)}"])
+            f"{number(2)}:{number(2)}:{number(2)}:{number(2)}", f"{word()} at {word()}. {word()}", f"look at {word()}.{word()[:4]}", f"{number(3)} {number(3)} {number(3)}",
+            f"{draw.randint(1, 9)}{number(draw.randint(6, 11))}", f"{draw.choice('abcdef')}::{draw.choice('abcdef')}"])
 
     rows, labels = [], []
     while len(rows) < n:

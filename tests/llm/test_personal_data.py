@@ -42,6 +42,15 @@ def test_added_and_rejected_spans():
     assert pd.redact(texts[0], found[0]) == "my phone is [phone] thanks"
 
 
+def test_national_phone_numbers_and_short_ip_addresses():
+    for kind, hint, values in (("phone", "phone", ["07700 900123", "0171 1234567", "030 12345678", "0123456789"]),
+                               ("ip", "server", ["2001:db8::1", "fe80::1:2ab"])):
+        for value in values:
+            text = f"my {hint} {value} thanks"
+            found = pd.add_proposed([text], [pd.strict_spans(text)], *pd.trained_selector())
+            assert pd.redact(text, found[0]) == f"my {hint} [{kind}] thanks"
+
+
 def test_table(spark):
     rows = [*enumerate(STRICT), (90, None), (90, None), (None, "a@b.example"), (91, "a@b.example " * 20_000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS spans")
