@@ -211,7 +211,7 @@ def trained_selector() -> tuple[BoostedTrees, list[float]]:
 
 def add_proposed(texts: list[str], found: list[list[Span]], model: BoostedTrees, least: list[float]) -> list[list[Span]]:
     """The strict spans of each text with the accepted loose ones; of overlapping ones the best stays."""
-    proposed = [(i, s) for i, t in enumerate(texts) if "@" in t or re.search("[0-9]|dot", t) for s in proposed_spans(t, found[i])]
+    proposed = [(i, s) for i, t in enumerate(texts) for s in proposed_spans(t, found[i])]
     if not proposed:
         return found
     scores = model.score(np.array([describe(texts[i], s) for i, s in proposed], float))

@@ -51,6 +51,12 @@ def test_national_phone_numbers_and_short_ip_addresses():
             assert pd.redact(text, found[0]) == f"my {hint} [{kind}] thanks"
 
 
+def test_addresses_are_scored_in_texts_without_digits():
+    text = "write to jane at example.com"
+    found = pd.add_proposed([text], [[]], pd.trained_selector()[0], [-np.inf] * 4)
+    assert [k for _, k, _ in found[0]] == [pd.KINDS.index("email")]
+
+
 def test_table(spark):
     rows = [*enumerate(STRICT), (90, None), (90, None), (None, "a@b.example"), (91, "a@b.example " * 20_000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS spans")
