@@ -38,7 +38,8 @@ STEPS_AT_ONCE = 4_000  # blocks, with padding, labelled in one go
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|title|textarea|select|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|noscript|template|title|textarea|select|svg|iframe)(?=[\s/>])"
+    r"(?!(?<=svg)[^>]*/>)[^>]*>.*?(?:</\1\s*>|\Z)"  # <svg/> has no content to skip
     r"|</?[a-z](?:[^>\"']|\"[^\"]*\"|'[^']*')*+>|</?[a-z][^>]*>|<[!?/][^>]*>|[^<]+|<", re.S | re.I)
 TAG = re.compile(r"</?([a-z][^\s/>]*)", re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -281,7 +282,7 @@ def train_labeller(pages: DataFrame, html_col: str = "html") -> Labeller:
     # Only hashes are ranked, so that tasks don't send whole pages to be compared.
     rows = pages.select(F.xxhash64(*pages.columns).alias("h"), F.col(html_col).alias("html")).where("html is not null")
     last = rows.select("h").orderBy("h").limit(SAMPLE_PAGES).agg(F.max("h")).first()[0]
-    sample = rows.where(F.col("h") <= F.lit(last)).limit(SAMPLE_PAGES).collect()
+    sample = sorted(rows.where(F.col("h") <= F.lit(last)).limit(SAMPLE_PAGES).collect())  # in any file layout
     paragraphs, others = [], []
     for row in sample:
         inside = {_element(f"<{t}>")[1][0] for t in ("article", "main")}

@@ -26,11 +26,13 @@ from pyspark.sql import functions as F
 from quarry.llm.common import read_table
 
 KINDS = ("email", "ip", "card", "phone")
+# A run of characters that fits no address from its start fits none from within either.  The last
+# branch of the first two patterns takes such a run whole, without a group, so that it is read once.
 STRICT = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+|[A-Za-z0-9._%+-]+"),
+    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)|[0-9]+"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
-    "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
+    "phone": re.compile(r"\+[0-9]([\x20().0-9-]+)[0-9]"),
 }
 LOOSE = {
     "email": re.compile(r"(?<![\w.])[\w.+-]{2,64} ?[(\[]?(?:@|\bat\b)[)\]]? ?[\w-]{2,64}(?: ?[(\[]?(?:\.|\bdot\b)[)\]]? ?[a-z]{2,12}\b){1,3}"),
@@ -38,7 +40,7 @@ LOOSE = {
                      r"|(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,6})?::(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,6})?)(?![\w:])"),
     "card": re.compile(r"(?<![\w.])[0-9]{4}(?:[ ./_-]{1,2}[0-9]{4}){2}[ ./_-]{1,2}[0-9]{1,7}(?![\w.])"),
     "phone": re.compile(r"(?<![\w.+-])(?:\(?[0-9](?:[ ()./-]{0,3}[0-9]){6,14}"
-                        r"|(?:\([0-9]{2,5}\)|[0-9]{2,5})(?:[ ./-]{1,2}[0-9]{2,5}){1,4})(?![\w-])"),
+                        r"|(?:\([0-9]{2,5}\)|[0-9]{2,5})(?:[ ./-]{1,2}[0-9]{2,5}){1,4})(?![\w-]|:[0-9])"),
 }
 #: Words near a span that speak for it, by kind, and words that speak for other numbers.
 HINTS = {
@@ -78,7 +80,7 @@ Span = tuple[int, int, int]  # start, kind, end
 def strict_spans(text: str) -> list[Span]:
     needs = {"email": "@" in text, "phone": "+" in text}
     return sorted((m.start(), k, m.end()) for k, kind in enumerate(KINDS) if needs.get(kind, True)
-                  for m in STRICT[kind].finditer(text) if is_valid(kind, m[0]))
+                  for m in STRICT[kind].finditer(text) if m[1] and is_valid(kind, m[0]))
 
 
 def proposed_spans(text: str, found: list[Span]) -> list[Span]:
@@ -171,6 +173,7 @@ def built_examples(n: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     def other() -> str:
         return draw.choice([
             f"20{number(2)}-0{draw.randint(1, 9)}-{draw.randint(10, 28)}", f"{draw.randint(10, 28)}.{draw.randint(10, 12)}.20{number(2)}",
+            f"20{number(2)}-0{draw.randint(1, 9)}-{draw.randint(10, 28)} {draw.randint(10, 23)}:{number(2)}", f"000{number(draw.randint(4, 7))}",
             f"{number(3)}-{number(3)}", f"{number(2)}/{number(2)}", f"19{number(2)}-20{number(2)}", f"{number(2)}.{number(3)}.{number(3)}",
             f"978-{number(1)}{number(1)}-{number(5)}-{number(3)}-{number(2)}", f"{number(4)}-{number(4)}-{number(4)}-{number(4)}",
             f"{number(2)}:{number(2)}:{number(2)}:{number(2)}", f"{word()} at {word()}. {word()}", f"look at {word()}.{word()[:4]}", f"{number(3)} {number(3)} {number(3)}",

@@ -29,6 +29,14 @@ def test_blocks_of_broken_markup():
     assert page_text.leaf_blocks("") == page_text.leaf_blocks("<p><b></p><") [1:] == []
 
 
+def test_tags_that_only_begin_like_hidden_ones_keep_what_follows():
+    pages = {"<p>A</p><svg-icon></svg-icon><p>B</p>": ["A", "B"], "<p>A</p><select-box>C</select-box><p>B</p>": ["A", "C", "B"],
+             "<p>A</p><svg/><p>B</p>": ["A", "B"], '<p>A</p><svg width="2" /><p>B</p><svg><text>x</text></svg><p>C</p>': ["A", "B", "C"],
+             "<p>A</p><script src=x />var y</script><p>B</p>": ["A", "B"], "<p>A</p><SVG viewBox='0 0'>x</SVG ><p>B</p>": ["A", "B"]}
+    for page, want in pages.items():
+        assert [t for _, _, t in page_text.leaf_blocks(page)] == want, page
+
+
 def test_gradient_matches_differences():
     own, draw = page_text.Labeller(), np.random.default_rng(0)
     size = page_text.PATH_SIZE + page_text.WORD_SIZE + page_text.LENGTHS

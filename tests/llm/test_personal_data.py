@@ -1,5 +1,9 @@
 from __future__ import annotations
 
+import random
+import re
+import time
+
 import numpy as np
 
 from quarry.llm import personal_data as pd
@@ -42,6 +46,30 @@ def test_added_and_rejected_spans():
     assert pd.redact(texts[0], found[0]) == "my phone is [phone] thanks"
 
 
+def test_dates_and_padded_numbers_are_no_phone_numbers():
+    texts = ["on 2021-03-04 12:30", "it took 0000123456 units", "from 2019-11-02 08:15 to 2019-11-02 09:45"]
+    assert pd.add_proposed(texts, [pd.strict_spans(t) for t in texts], *pd.trained_selector()) == [[], [], []]
+
+
+def test_unbroken_runs_take_linear_time():
+    for run in ("7", "a", "7.", "a@", "+7", "7-"):
+        text = run * (1_000_000 // len(run))
+        begin = time.perf_counter()
+        pd.proposed_spans(text, pd.strict_spans(text))
+        assert time.perf_counter() - begin < 10, run
+
+
+def test_strict_spans_match_the_plain_patterns():
+    plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+",
+             "card": r"[0-9](?:[\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+    draw = random.Random(4)
+    for _ in range(5000):
+        text = "".join(draw.choices("01234.@+- a%é", k=40))
+        want = sorted((m.start(), k, m.end()) for k, kind in enumerate(pd.KINDS) for m in re.finditer(plain[kind], text)
+                      if pd.is_valid(kind, m[0]))
+        assert pd.strict_spans(text) == want
+
+
 def test_national_phone_numbers_and_short_ip_addresses():
     for kind, hint, values in (("phone", "phone", ["07700 900123", "0171 1234567", "030 12345678", "0123456789"]),
                                ("ip", "server", ["2001:db8::1", "fe80::1:2ab"])):
