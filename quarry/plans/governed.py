@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from quarry.functions.expressions import hit
 from quarry.operators import changes, integrity
+from quarry.operators.cascade import delete_reached, reach_dependents
 from quarry.operators.declared import Key, StoredRule, adopt, cascade_delete
 from quarry.plans.maintenance import open_workspace
 from quarry.sources.catalog import Workspace
-from quarry.sources.tables import read_table
+from quarry.sources.tables import STAFF_TABLES, read_table
 
 
 def _unique(column: str) -> StoredRule:
@@ -194,3 +195,22 @@ def merge_customers(ws: Workspace) -> DataFrame:
 def customer_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers merged away, into whom, and how many orders moved."""
     return merge_customers(open_workspace(spark, data_dir, "customer_merge", ["shop_customers", "shop_orders"]))
+
+
+# ------------------------------------------------------------ keys in circles
+STAFF_KEYS = [Key("employees", "dept_id", "departments", "dept_id"), Key("projects", "dept_id", "departments", "dept_id"),
+              Key("employees", "manager_id", "employees", "emp_id"), Key("departments", "manager_id", "employees", "emp_id"),
+              Key("assignments", "employee_id", "employees", "emp_id"), Key("assignments", "project_id", "projects", "project_id")]
+
+
+def close_department(ws: Workspace, closed_dept: int) -> DataFrame:
+    """Delete a department and all rows that lead to it by the keys of the staff tables."""
+    closed = ws.spark.createDataFrame([(closed_dept,)], "dept_id bigint")
+    found = reach_dependents(ws, "departments", closed, STAFF_KEYS)
+    delete_reached(ws, found, STAFF_KEYS)
+    return found
+
+
+def department_closure(spark: SparkSession, data_dir: str, closed_dept: int = 102) -> DataFrame:
+    """What is deleted with a department, and how many keys away from it each row is."""
+    return close_department(open_workspace(spark, data_dir, "dept_closure", STAFF_TABLES), closed_dept)

@@ -545,6 +545,32 @@ def rebuild_table(ws: Workspace, table: str, columns_ddl: str, dependent_views:
     return ws.table(table)
 
 
+WHOLE_AMOUNTS = (("employees", "salary"), ("departments", "budget"), ("projects", "budget"))
+
+
+def convert_to_whole(ws: Workspace, table: str, column: str) -> DataFrame:
+    """Make an amount a 32-bit integer, rounded half away from zero, if every value fits; one row of what that changes."""
+    whole, amount = F.round(F.col(column)), F.col(column)
+    count = lambda c: F.count(F.when(c, 1))
+    total = lambda c: F.coalesce(F.sum(c).cast("decimal(38,2)"), F.lit(0).cast("decimal(38,2)"))
+    figures = ws.stage(f"{table}_{column}_figures", ws.table(table).agg(
+        count(whole != amount).alias("changed_rows"), count(~whole.between(-2**31, 2**31 - 1)).alias("unfit_rows"),
+        total(amount).alias("total_before"), total(whole).alias("total_after")))
+    if figures.first().unfit_rows == 0:
+        types = ws.column_types(table) | {column: "int"}
+        ws.redefine(table, ws.table(table).withColumn(column, whole.cast("int")), types, {})
+    return figures.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "*", (F.col("unfit_rows") == 0).alias("converted"))
+
+
+def whole_amount_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Salaries and budgets as whole amounts, and what the rounding does to each total."""
+    ws = open_workspace(spark, data_dir, "whole_amounts", [t for t, _ in WHOLE_AMOUNTS])
+    first, *others = [convert_to_whole(ws, *c) for c in WHOLE_AMOUNTS]
+    for other in others:
+        first = first.unionByName(other)
+    return first
+
+
 def table_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild projects with its declared schema; its views are dropped."""
     ws = open_workspace(spark, data_dir, "table_rebuild", ["projects", "departments"])

@@ -136,3 +136,43 @@ def stock_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.join(days, ["product_id", "day"]).select(
         "order_detail_id", "order_id", "product_id", "quantity",
         F.greatest(F.lit(0), F.least("quantity", left)).cast("int").alias("allocated"))
+
+
+# ------------------------------------------------------------ budget forecast
+def budget_forecast_frame(projects: DataFrame, assignments: DataFrame, hourly_rate: str = "50.00") -> DataFrame:
+    """Hours booked per project and month beside an even spread of its budget, and the month in which the budget runs out.
+
+    Months are counted as whole numbers.  If the booked hours don't use up the budget, booking
+    is taken to go on at its average from the first to the last booked month.
+    """
+    index = lambda d: F.year(d) * 12 + F.month(d) - 1
+    first_day = lambda m: F.make_date(F.floor(m / 12).cast("int"), (m % 12 + 1).cast("int"), F.lit(1))
+    rate = F.lit(Decimal(hourly_rate)).cast("decimal(10,2)")
+    plans = projects.distinct().select("project_id", "budget", *[
+        F.when(F.col("end_date") >= F.col("start_date"), index(d)).alias(m) for d, m in (("start_date", "begins"), ("end_date", "ends"))])
+    booked = (assignments.distinct().where("work_date is not null").groupBy("project_id", index("work_date").alias("month"))
+              .agg(F.coalesce(F.sum("hours_worked"), F.lit(0)).cast("decimal(16,1)").alias("hours")))
+    booked = booked.join(plans.select("project_id").distinct(), "project_id", "left_semi")
+    planned = plans.where("begins is not null").select("project_id", F.explode(F.sequence("begins", "ends")).alias("month"))
+    months = (planned.unionByName(booked.select("project_id", "month")).distinct().join(booked, ["project_id", "month"], "left"))
+    own = Window.partitionBy("project_id")
+    so_far = own.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    spent = F.coalesce(F.sum("hours").over(so_far), F.lit(0)).cast("decimal(18,1)") * rate
+    when_booked = F.when(F.col("hours").isNotNull(), F.col("month"))
+    rows = (months.join(plans, "project_id").withColumn("used_up", F.when(spent >= F.col("budget"), F.col("month")))
+            .select("*", F.min("used_up").over(own).alias("within"), (F.sum("hours").over(own).cast("decimal(18,1)") * rate).alias("spent"),
+                    F.min(when_booked).over(own).alias("first"), F.max(when_booked).over(own).alias("last")))
+    missing = ((F.col("budget") - F.col("spent")) * (F.col("last") - F.col("first") + 1)).cast("decimal(38,3)")
+    # So many more months as the missing amount holds averages, rounded up.
+    more = F.when(F.col("spent") > 0, -F.call_function("div", -missing, F.col("spent")) + F.when(missing % F.col("spent") > 0, 1).otherwise(0))
+    runs_out = F.coalesce("within", F.col("last") + more)
+    inside = F.col("month").between(F.col("begins"), F.col("ends"))
+    even = F.col("budget").cast("double") / float(hourly_rate) / (F.col("ends") - F.col("begins") + 1)
+    return rows.select("project_id", first_day(F.col("month")).alias("month"), F.coalesce("hours", F.lit(0)).cast("decimal(16,1)").alias("booked_hours"),
+                       F.when(F.col("budget").isNotNull() & F.col("begins").isNotNull(), F.when(inside, even).otherwise(0.0)).alias("planned_hours"),
+                       F.when(F.col("budget").isNotNull() & (runs_out < 12 * 10_000), first_day(runs_out)).alias("runs_out"))
+
+
+def budget_forecast(spark: SparkSession, data_dir: str, hourly_rate: str = "50.00") -> DataFrame:
+    """Booked and planned hours of each project by month, with the month in which its budget runs out."""
+    return budget_forecast_frame(read_table(spark, data_dir, "projects"), read_table(spark, data_dir, "assignments"), hourly_rate)

@@ -192,6 +192,16 @@ class Workspace:
         else:
             rows.write.insertInto(self.qualified(self.stored(name)))
 
+    def overwrite_partitions(self, name: str, df: DataFrame) -> None:
+        """Replace the partitions of a managed table that ``df`` has rows of; all others stay as they are."""
+        setting = "spark.sql.sources.partitionOverwriteMode"
+        previous = self.spark.conf.get(setting)
+        self.spark.conf.set(setting, "dynamic")
+        try:
+            df.write.insertInto(self.qualified(self.stored(name)), overwrite=True)
+        finally:
+            self.spark.conf.set(setting, previous)
+
     def prepare(self, name: str, df: DataFrame, columns_ddl: str | None = None,
                 partitioned_by: list[str] | None = None) -> str:
         """Write the next version of table ``name`` and return the version's
