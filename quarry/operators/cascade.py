@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.declared import Key
+from quarry.operators.declared import Key, enforce
 from quarry.sources.catalog import Workspace, checkpoint_dir
 
 
@@ -52,12 +52,14 @@ def reach_dependents(ws: Workspace, table: str, doomed: DataFrame, keys: list[Ke
 def delete_reached(ws: Workspace, found: DataFrame, keys: list[Key]) -> None:
     """Write all tables without the rows found and those that point to them; replace none unless all could be written."""
     tables = {k.parent for k in keys} | {k.child for k in keys}
-    staged = {}
+    kept = {}
     for name in sorted(tables):
         rows = ws.table(name)
         gone = lambda parent: found.where((F.col("table_name") == parent) & F.col("row_key").isNotNull()).select("row_key")
         for column, parent in {(rows.columns[0], name)} | {(k.column, k.parent) for k in keys if k.child == name}:
             rows = rows.join(gone(parent), F.col(column) == F.col("row_key"), "left_anti")
-        staged[name] = ws.prepare(name, rows)
+        kept[name] = rows
+    enforce(ws, kept)
+    staged = {name: ws.prepare(name, rows) for name, rows in kept.items()}
     for name, version in staged.items():
         ws.commit(name, version)

@@ -230,8 +230,10 @@ def apply(ws: Workspace, table: str, change: Change, hint: str | None = None) ->
     """
     if change.ambiguous_policy == "raise" and not change.ambiguous.isEmpty():
         raise ValueError(f"update of {table}: some rows match more than one source row")
-    declared.enforce(ws, table, ws.table(table).unionByName(change.appended) if change.mode == "append"
-                     else change.next_state)
+    if change.mode == "append":
+        declared.enforce_new(ws, {table: change.appended})
+    else:
+        declared.enforce(ws, {table: change.next_state})
     stored = ws.stage(hint or f"{table}_affected", change.affected)
     if change.mode == "append":
         ws.append(table, change.appended)

@@ -9,6 +9,7 @@ as a list of declared keys requires.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from functools import reduce
 from graphlib import TopologicalSorter
@@ -20,6 +21,7 @@ from quarry.operators import integrity
 from quarry.sources.catalog import PROPERTY_PREFIX, Workspace
 
 RULE_PROPERTY = PROPERTY_PREFIX + "rule."
+CHILD_PROPERTY = PROPERTY_PREFIX + "child."  # on a table that a foreign key of the named table points to
 
 
 @dataclass(frozen=True)
@@ -43,10 +45,11 @@ class StoredRule:
         )
 
 
-def count_breaches(ws: Workspace, table: str, rules: list[StoredRule], rows: DataFrame | None = None) -> dict[str, int]:
-    """How many rows break each broken rule; ``rows`` stand in for the stored ones."""
-    rows = ws.table(table) if rows is None else rows
-    tables = lambda name: rows if name == table else ws.table(name)
+def count_breaches(ws: Workspace, table: str, rules: list[StoredRule],
+                   tables: Callable[[str], DataFrame] | None = None) -> dict[str, int]:
+    """How many rows break each broken rule; ``tables`` gives other rows than the stored ones."""
+    tables = tables or ws.table
+    rows = tables(table)
     found = integrity.violations(rows, [r.over(tables) for r in rules], rows.columns[0])
     counts = found.groupBy("rule").agg(F.count(F.lit(1)).alias("violations"))
     return {r.rule: r.violations for r in counts.collect()}  # one row per declared rule at most
@@ -58,6 +61,8 @@ def adopt(ws: Workspace, table: str, rules: list[StoredRule]) -> dict[str, int]:
     kept = {RULE_PROPERTY + r.name: json.dumps(asdict(r)) for r in rules if r.name not in broken}
     if kept:
         ws.set_properties(table, kept)
+    for parent in {r.parent for r in rules if r.parent and r.name not in broken}:
+        ws.set_properties(parent, {CHILD_PROPERTY + table: "true"})
     return {r.name: broken.get(r.name, 0) for r in rules}
 
 
@@ -65,14 +70,45 @@ def adopted_rules(ws: Workspace, table: str) -> list[StoredRule]:
     return [StoredRule(**json.loads(v)) for k, v in ws.properties(table).items() if k.startswith(RULE_PROPERTY)]
 
 
-def enforce(ws: Workspace, table: str, next_rows: DataFrame) -> None:
-    """Refuse the next content of a table if it breaks an adopted rule."""
-    rules = adopted_rules(ws, table)
-    broken = count_breaches(ws, table, rules, next_rows) if rules else {}
+def _refuse(table: str, broken: dict[str, int]) -> None:
     if broken:
         raise ValueError(f"change of {table} refused, rows breaking its rules: {broken}")
 
 
+def enforce(ws: Workspace, changed: dict[str, DataFrame]) -> None:
+    """Refuse the next content of tables if it breaks an adopted rule.
+
+    That holds for their own rules and for foreign keys of other tables that point to them.
+    """
+    rows = lambda name: changed[name] if name in changed else ws.table(name)
+    for table in changed:
+        rules = adopted_rules(ws, table)
+        _refuse(table, count_breaches(ws, table, rules, rows) if rules else {})
+        children = {p.removeprefix(CHILD_PROPERTY) for p in ws.properties(table) if p.startswith(CHILD_PROPERTY)}
+        for child in children - set(changed):
+            keys = [r for r in adopted_rules(ws, child) if r.parent == table] if ws.exists(child) else []
+            _refuse(table, {f"{child}.{r}": n for r, n in count_breaches(ws, child, keys, rows).items()} if keys else {})
+
+
+def enforce_new(ws: Workspace, added: dict[str, DataFrame]) -> None:
+    """Refuse rows to be appended if they break an adopted rule.
+
+    Stored rows keep the rules already, so they are only asked for the keys of new ones.
+    Foreign keys may point to stored or new rows.
+    """
+    rows = lambda name: ws.table(name).unionByName(added[name]) if name in added else ws.table(name)
+    for table, new in added.items():
+        rules = adopted_rules(ws, table)
+        if not rules:
+            continue
+        found = integrity.violations(new, [r.over(rows) for r in rules], new.columns[0]).select("rule")
+        for r in rules:
+            if r.kind in ("unique", "primary_key"):
+                keys = ws.table(table).select(*r.columns)
+                found = found.unionByName(new.join(keys, list(r.columns), "left_semi").select(F.lit(r.name).alias("rule")))
+        _refuse(table, {r.rule: r.n for r in found.groupBy("rule").agg(F.count("*").alias("n")).collect()})
+
+
 @dataclass(frozen=True)
 class Key:
     """A declared foreign key and what a delete of its parent row does: "cascade" or "restrict"."""
@@ -117,6 +153,7 @@ def cascade_delete(ws: Workspace, table: str, doomed: DataFrame, keys: list[Key]
             children = kept[k.child] if k.child in kept else ws.table(k.child)
             if not integrity.blockers(gone[k.parent], [k.parent_column], children, [k.column]).isEmpty():
                 raise ValueError(f"{k.child}.{k.column} still points to rows of {k.parent} that are to be deleted")
+    enforce(ws, kept)
     staged = {name: ws.prepare(name, rows) for name, rows in kept.items()}
     for name in reversed(order):
         if name in staged:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quarry.functions.expressions import hit
 from quarry.operators import changes, integrity
 from quarry.operators.cascade import delete_reached, reach_dependents
-from quarry.operators.declared import Key, StoredRule, adopt, cascade_delete
+from quarry.operators.declared import Key, StoredRule, adopt, cascade_delete, enforce, enforce_new
 from quarry.plans.maintenance import open_workspace
 from quarry.sources.catalog import Workspace
 from quarry.sources.tables import STAFF_TABLES, read_table
@@ -92,7 +92,9 @@ def append_batch(ws: Workspace, batch: dict[str, DataFrame], rules: dict[str, li
         found = found.unionByName(part)
     refused = ws.stage("batch_violations", found.distinct())
     if refused.isEmpty():
-        for name, new in batch.items():
+        enforce_new(ws, batch)
+        staged = {name: ws.stage(f"{name}_batch", new) for name, new in batch.items()}  # so all can be computed
+        for name, new in staged.items():
             ws.append(name, new)
     return refused
 
@@ -185,8 +187,10 @@ def merge_customers(ws: Workspace) -> DataFrame:
         "customer_id", "merged_into", F.coalesce("orders_moved", F.lit(0)).cast("bigint").alias("orders_moved")))
     renamed = orders.join(moves, "customer_id", "left").withColumn(
         "customer_id", F.coalesce("merged_into", "customer_id")).select(*orders.columns)
+    remaining = customers.join(moves, "customer_id", "left_anti")
+    enforce(ws, {"shop_orders": renamed, "shop_customers": remaining})
     next_orders = ws.prepare("shop_orders", renamed)
-    next_customers = ws.prepare("shop_customers", customers.join(moves, "customer_id", "left_anti"))
+    next_customers = ws.prepare("shop_customers", remaining)
     ws.commit("shop_orders", next_orders)
     ws.commit("shop_customers", next_customers)
     return merged

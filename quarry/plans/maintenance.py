@@ -325,6 +325,7 @@ def archive_rows(ws: Workspace, table: str, archive: str, where) -> DataFrame:
     if not ws.exists(archive):
         empty_copy_in(ws, table, archive)
     change = changes.delete(ws.table(table), where)
+    declared.enforce(ws, {table: change.next_state})
     moved = ws.stage(f"{table}_moved", change.affected)
     ws.append(archive, moved)
     ws.replace(table, change.next_state)

@@ -164,7 +164,7 @@ def budget_forecast_frame(projects: DataFrame, assignments: DataFrame, hourly_ra
                     F.min(when_booked).over(own).alias("first"), F.max(when_booked).over(own).alias("last")))
     missing = ((F.col("budget") - F.col("spent")) * (F.col("last") - F.col("first") + 1)).cast("decimal(38,3)")
     # So many more months as the missing amount holds averages, rounded up.
-    more = F.when(F.col("spent") > 0, -F.call_function("div", -missing, F.col("spent")) + F.when(missing % F.col("spent") > 0, 1).otherwise(0))
+    more = F.when(F.col("spent") > 0, F.call_function("div", missing, F.col("spent")) + F.when(missing % F.col("spent") > 0, 1).otherwise(0))
     runs_out = F.coalesce("within", F.col("last") + more)
     inside = F.col("month").between(F.col("begins"), F.col("ends"))
     even = F.col("budget").cast("double") / float(hourly_rate) / (F.col("ends") - F.col("begins") + 1)

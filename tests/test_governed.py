@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,6 +57,47 @@ def test_adopted_rules_refuse_later_changes(spark, ws):
         changes.apply(ws, "staff", changes.update(ws.table("staff"), {"team": F.lit(9)}))
 
 
+def test_parents_of_adopted_keys_cannot_be_taken_away(spark, ws):
+    adopt(ws, "staff", [StoredRule("team", "foreign_key", ("team",), parent="teams", parent_columns=("id",))])
+    teams = ws.table("teams")
+    for change in (changes.update(teams, {"id": F.col("id") + 5}), changes.delete(teams, F.col("name") == "a")):
+        with pytest.raises(ValueError, match="staff.team"):
+            changes.apply(ws, "teams", change)
+    with pytest.raises(ValueError, match="staff.team"):
+        cascade_delete(ws, "teams", teams.where("id = 1").select("id"), [])
+    assert ws.table("teams").count() == 2
+    changes.apply(ws, "teams", changes.delete(teams, F.col("name") == "b"))  # nobody is in it
+    cascade_delete(ws, "teams", ws.table("teams").select("id"), [Key("staff", "team", "teams", "id")])
+    assert ws.table("teams").isEmpty() and staff_rows(ws) == [(12, None, 7)]
+
+
+def test_closing_a_department_matches_plain_search(spark):
+    """Made-up staff who manage each other in rings, with repeated rows and NULL keys."""
+    draw = random.Random(8)
+    pick = lambda most: draw.choice([None, *range(1, most)])
+    staff = [(draw.randint(1, 30), pick(9), draw.choice([None, None, pick(40)])) for _ in range(40)] + [(None, 1, None)]
+    depts = [(d, draw.choice([None, pick(30)])) for d in range(1, 9)]
+    projects = [(p, pick(9)) for p in range(1, 12)] * 2
+    booked = [(pick(30), pick(12)) for _ in range(60)]
+    ws = Workspace.fresh(spark, "t_closure")
+    for name, rows, schema in (("departments", depts, "dept_id long, manager_id long"), ("employees", staff, "emp_id long, dept_id long, manager_id long"),
+                               ("projects", projects, "project_id long, dept_id long"), ("assignments", booked, "employee_id long, project_id long")):
+        ws.write(name, spark.createDataFrame(rows, schema))
+    links = [(("employees", e), ("departments", d)) for e, d, _ in staff] + [(("employees", e), ("employees", m)) for e, _, m in staff]
+    links += [(("departments", d), ("employees", m)) for d, m in depts] + [(("projects", p), ("departments", d)) for p, d in projects]
+    want, newest = {("departments", 1): 0}, {("departments", 1)}
+    while newest:
+        newest = {a for a, b in links if b in newest and b[1] is not None} - set(want)
+        want |= dict.fromkeys(newest, max(want.values()) + 1)
+    found = governed.close_department(ws, 1)
+    assert {(r.table_name, r.row_key): r.distance for r in found.collect()} == want and found.count() == len(want)
+    gone = lambda t, k: k is not None and (t, k) in want
+    left = [b for b in booked if not gone("employees", b[0]) and not gone("projects", b[1])]
+    assert sorted(map(tuple, ws.table("assignments").collect()), key=str) == sorted(left, key=str)
+    assert {r.emp_id for r in ws.table("employees").collect()} == {e for e, _, _ in staff if ("employees", e) not in want}
+    assert governed.close_department(ws, 1).isEmpty()
+
+
 def test_validated_rules_are_reported_and_kept(spark, small_dir):
     found = {(r.table_name, r.rule): r for r in governed.validate_existing(spark, small_dir).collect()}
     assert len(found) == 10
