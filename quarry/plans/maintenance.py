@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.expressions import dec, full_name, hit, scaled
-from quarry.operators import changes, declared, integrity, views
+from quarry.operators import changes, declared, integrity, ledger, views
 from quarry.plans import audit, reports
 from quarry.sources.catalog import Workspace, checkpoint_dir, schema_ddl
 from quarry.sources.tables import ALL_TABLES, TABLE_SCHEMAS, column_names, read_table
@@ -968,6 +968,51 @@ FROM {ws.qualified('departments')} d LEFT JOIN e ON d.dept_id = e.dept_id LEFT J
 """
 
 
+SUMMARY_FIGURES = ("total_employees", "total_salaries", "total_projects", "total_project_budget")
+
+
+def store_dept_summary(ws: Workspace) -> None:
+    """Store the department summary with the ledger from which later changes refresh it."""
+    ledger.open_ledger(ws, "dept_ledger")
+    ledger.post(ws, "dept_ledger", dept_changes(ws.table("employees"), ws.table("projects")))
+    views.materialize(ws, "dept_summary_mv", dept_summary_sql(ws))
+
+
+def dept_changes(employees: DataFrame | None = None, projects: DataFrame | None = None, removed: bool = False) -> list[DataFrame]:
+    """Added or removed staff and project rows as changes of the ledger."""
+    found = [ledger.tally("employees", employees, "dept_id", "salary", removed=removed)] if employees is not None else []
+    return found + ([ledger.tally("projects", projects, "dept_id", "budget", "project_id", removed)] if projects is not None else [])
+
+
+def refresh_dept_summary(ws: Workspace, changes: list[DataFrame]) -> DataFrame:
+    """Bring the stored summary up to date with changed staff and project rows, and return what differs.
+
+    Only the changed rows, the ledger entries of their departments and the summary are read.
+    """
+    views.read_materialized(ws, "dept_summary_mv")
+    summary = ws.table("dept_summary_mv")
+    if not integrity.duplicate_keys(summary, ["dept_id"]).isEmpty():
+        raise ValueError("stored department summary: dept_id is not unique")
+    touched = ledger.post(ws, "dept_ledger", changes)
+    of = lambda source, c: F.coalesce(F.sum(F.when(F.col("source") == source, F.col(c))), F.lit(0))
+    sums = ledger.entries(ws, "dept_ledger", touched).groupBy(F.col("key").alias("dept_id")).agg(
+        of("employees", "n").alias("e"), of("employees", "total").alias("s"), of("projects", "n").alias("p"),
+        of("projects", "total").alias("b"), F.count("item").alias("k"))  # only projects have items
+    e, p = F.coalesce("e", F.lit(0)), F.coalesce("p", F.lit(0))
+    figures = dict(zip(SUMMARY_FIGURES, (e * F.greatest(p, F.lit(1)), F.coalesce("s", F.lit(0)) * F.greatest(p, F.lit(1)),
+                                         F.coalesce("k", F.lit(0)), F.coalesce("b", F.lit(0)) * F.greatest(e, F.lit(1)))))
+    types = {f.name: f.dataType for f in summary.schema}
+    fresh = ws.stage("dept_summary_fresh", summary.join(touched.withColumnRenamed("key", "dept_id"), "dept_id", "left_semi")
+                     .join(sums, "dept_id", "left").select(
+                         "dept_id", "dept_name", *[F.col(c).alias(f"old_{c}") for c in figures],
+                         *[v.cast(types[c]).alias(f"new_{c}") for c, v in figures.items()]))
+    renewed = fresh.select("dept_id", "dept_name", *[F.col(f"new_{c}").alias(c) for c in figures])
+    ws.replace("dept_summary_mv", summary.join(fresh.select("dept_id"), "dept_id", "left_anti").unionByName(renewed))
+    differs = [~F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}")) for c in figures]
+    return fresh.where(differs[0] | differs[1] | differs[2] | differs[3]).select(
+        "dept_id", *[f"{age}_{c}" for c in figures for age in ("old", "new")])
+
+
 def dept_summary_materialize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute and store the department summary with its definition."""
     ws = open_workspace(spark, data_dir, "dept_summary", ["departments", "employees", "projects"])
