@@ -1,20 +1,26 @@
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
 from quarry.llm import mixing
 
 
 def test_no_source_is_a_block_off_its_share(spark):
-    for turns in ([1, 1, 1], [9, 1], [50, 3, 3, 3, 1, 1, 1, 1, 1], [7, 5, 3, 2]):
+    draw = random.Random(1)
+    made = [[draw.randint(1, 30) for _ in range(draw.randint(1, 25))] for _ in range(5)]
+    for turns in ([1, 1, 1], [50, 3, 3, 3, 1, 1, 1, 1, 1], [9, 7, 12, 12, 8, 1, 10], [900] + [1, 2] * 500, *made):
         table = spark.createDataFrame([(f"s{i}", t) for i, t in enumerate(turns)], "source string, turns int")
         order = [r.source for r in mixing.turn_order(table).orderBy("slot").collect()]
         assert len(order) == sum(turns)
+        slots = {f"s{i}": [] for i in range(len(turns))}
+        for slot, source in enumerate(order):
+            slots[source].append(slot)
         for i, t in enumerate(turns):
-            done = 0
-            for slot, source in enumerate(order, 1):
-                done += source == f"s{i}"
-                assert abs(done - slot * t / sum(turns)) < 1
+            assert len(slots[f"s{i}"]) == t
+            for done, slot in enumerate(slots[f"s{i}"]):  # just before and just after each of its blocks
+                assert slot * t / sum(turns) - done < 1 and done + 1 - (slot + 1) * t / sum(turns) < 1
 
 
 def test_all_rows_are_placed_and_prefixes_keep_the_shares(spark):
