@@ -177,7 +177,7 @@ def test_replaced_versions_are_dropped_and_views_follow(spark):
     for n in (2, 1):
         later.replace("t", spark.range(n))
         assert first.table("small").count() == n
-    assert {t.name for t in spark.catalog.listTables(first.namespace)} == {"t", "small", first.stored("t")}
+    assert {t.name for t in spark.catalog.listTables(first.namespace) if not t.isTemporary} == {"t", "small", first.stored("t")}
     assert first.views() == ["small"]
     later.drop("t")
     assert not first.exists("t")
