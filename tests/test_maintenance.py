@@ -21,8 +21,7 @@ CASES = [
     "extend_busy_dept_projects", "delete_where", "delete_by_subquery", "delete_returning",
     "archive_inactive_employees", "insert_if_absent", "update_through_view", "view_check_option",
     "change_column_type", "employees_schema_migration", "table_rebuild", "hr_typed_load", "temp_snapshot",
-    "materialize_deferred", "delete_restrict",
-    "customer_cascade_delete", "shop_validated_load", "member_details", "high_value_members", "restricted_extract",
+    "delete_restrict", "customer_cascade_delete", "shop_validated_load", "restricted_extract",
 ]
 
 

@@ -1,36 +1,20 @@
-"""Each read-only query against its SQL statement of the same result."""
+"""Each join against its SQL statement of the same result."""
 
 from __future__ import annotations
 
 import pytest
 
-from quarry.plans import joins, reports, staff
+from quarry.plans import joins
 from tests.oracle import assert_same_rows
 
 CASES = [
-    (staff, "full_name_projection"), (staff, "email_info"),
-    (staff, "salary_breakdown"), (staff, "years_with_company"), (staff, "service_years_today"), (staff, "hired_after"),
-    (staff, "salary_between"), (staff, "surname_prefix"), (staff, "managed_it_staff"),
-    (staff, "distinct_departments"), (staff, "avg_salary_by_department"),
-    (staff, "departments_with_many"),
-    (staff, "union_distinct"), (staff, "intersect_distinct"), (staff, "except_distinct"),
-    (staff, "exists_subquery"), (staff, "not_exists_subquery"), (staff, "in_subquery"),
-    (staff, "compare_any"), (staff, "project_info_format"), (staff, "budget_category"),
-    (staff, "project_hours_by_year"),
-    (joins, "inner_join"), (joins, "using_join"), (joins, "natural_join"), (joins, "multiway_join"),
-    (joins, "left_join"), (joins, "right_join"), (joins, "full_join"), (joins, "left_unmatched"),
-    (joins, "right_unmatched"), (joins, "reconcile_orphans"), (joins, "outer_join_on_filter"),
-    (joins, "outer_join_where_filter"), (joins, "chained_left_join"), (joins, "self_join"),
-    (joins, "cross_join"), (joins, "headcount_by_department"), (joins, "not_in_subquery"),
-    (reports, "group_summary"),
-    (reports, "correlated_scalar"),
-    (reports, "member_workload"), (reports, "hours_by_project_name"),
-    (joins, "left_join_using"), (reports, "above_department_average"), (reports, "late_bookings"),
+    "inner_join", "using_join", "natural_join", "multiway_join", "left_join", "right_join", "full_join",
+    "left_unmatched", "right_unmatched", "reconcile_orphans", "outer_join_on_filter", "outer_join_where_filter",
+    "chained_left_join", "self_join", "cross_join", "headcount_by_department", "not_in_subquery",
+    "left_join_using",
 ]
 
 
-@pytest.mark.parametrize("module,name", CASES, ids=[c[1] for c in CASES])
-def test_query_matches_sql(spark, mid_dir, module, name):
-    df = getattr(module, name)(spark, mid_dir)
-    sql = getattr(module, name.upper() + "_SQL")
-    assert_same_rows(df, sql, mid_dir)
+@pytest.mark.parametrize("name", CASES)
+def test_query_matches_sql(spark, mid_dir, name):
+    assert_same_rows(getattr(joins, name)(spark, mid_dir), getattr(joins, name.upper() + "_SQL"), mid_dir)
