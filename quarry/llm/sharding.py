@@ -1,11 +1,11 @@
 """Cut a corpus into shards of near-equal size without parting equal texts.
 
-Texts are put in the order of a hash and gathered into ``UNITS`` groups that are never
-cut; equal texts share a hash and so a group.  A binary search finds the smallest shard
-capacity for which filling shards greedily with successive groups needs no more than
-the wanted number, and the groups are cut there.  A group at least as large as an even
-share, such as a text with very many copies, gets a shard of its own first; the search
-then evens out the rest.
+Texts are gathered by a hash into groups that are never cut; equal texts share a hash and
+so a group.  The groups are put in one order and cut into successive runs, one for each
+shard.  A binary search finds the smallest capacity for which filling shards greedily
+needs no more than the wanted number; a group above the capacity, such as a text with very
+many copies, is a run by itself.  Groups that reach an even share of the whole come first
+in the order, so that they don't end a shard that is still nearly empty.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from quarry.llm.common import let, number_rows, read_table
 
 SHARDS = 40
 ROW_OVERHEAD = 16  # bytes counted for each row besides its text
-UNITS = 8192  # 0.5 % of one of 40 shards; bounds the table that is broadcast
+UNITS_PER_SHARD = 256  # groups; their number bounds the table that is broadcast
 PIECES = 1024
 
 
@@ -27,7 +27,7 @@ def _fill(sizes: Column, capacity: Column) -> Column:
                      F.array().cast("array<int>").alias("cuts"))
 
     def add(state: Column, size: Column) -> Column:
-        full = state["load"] + size > capacity
+        full = (state["load"] > 0) & (state["load"] + size > capacity)
         return F.struct(F.when(full, size).otherwise(state["load"] + size).alias("load"),
                         (state["at"] + 1).alias("at"),
                         F.when(full, F.concat(state["cuts"], F.array(state["at"])))
@@ -37,9 +37,12 @@ def _fill(sizes: Column, capacity: Column) -> Column:
 
 
 def minimax_cuts(sizes: Column, shards: Column) -> Column:
-    """Where to cut the array ``sizes`` into at most ``shards`` runs whose largest sum is least."""
+    """Where to cut the array ``sizes`` into at most ``shards`` runs whose largest sum is least.
+
+    Where one size exceeds what the others need, the largest sum of the runs of several is least, too.
+    """
     total = F.aggregate(sizes, F.lit(0).cast("long"), lambda a, x: a + x)
-    bounds = F.struct(F.coalesce(F.array_max(sizes), F.lit(0).cast("long")).alias("low"), total.alias("high"))
+    bounds = F.struct(F.lit(0).cast("long").alias("low"), total.alias("high"))
 
     def narrow(b: Column, _: Column) -> Column:
         return let(F.expr("0L") + F.floor((b["low"] + b["high"]) / 2).cast("long"), lambda mid: let(
@@ -52,30 +55,14 @@ def minimax_cuts(sizes: Column, shards: Column) -> Column:
 
 
 def shard_units(units: DataFrame, shards: int) -> DataFrame:
-    """Give each ``unit`` with its ``size`` a ``shard`` from 0 to ``shards - 1``.
-
-    Units that reach an even share of the whole are numbered from the last shard down;
-    one shard is always left for the others.
-    """
+    """Give each ``unit`` with its ``size`` a ``shard`` from 0 to ``shards - 1``."""
     total = units.agg(F.sum("size").alias("total"))
-    listed = (units.crossJoin(F.broadcast(total))
-              .withColumn("large", F.col("size") * shards >= F.col("total"))
-              .agg(F.sort_array(F.collect_list(F.when(~F.col("large"), F.struct("unit", "size")))).alias("small"),
-                   F.slice(F.sort_array(F.collect_list(F.when(F.col("large"), F.struct("size", "unit"))), asc=False),
-                           1, shards - 1).alias("alone"),
-                   F.sort_array(F.collect_list(F.when(F.col("large"), F.struct("size", "unit"))), asc=False)
-                   .alias("all_large")))
-    # With one shard, or as many large units as shards, what is left over joins the small ones.
-    rest = F.slice("all_large", F.size("alone") + 1, F.size("all_large") + 1)
-    listed = listed.select("alone", F.sort_array(F.concat("small", F.transform(
-        rest, lambda x: F.struct(x["unit"].alias("unit"), x["size"].alias("size"))))).alias("small"))
-    cut = listed.select("alone", "small", minimax_cuts(
-        F.col("small")["size"], F.lit(shards) - F.size("alone")).alias("cuts"))
-    packed = (cut.select("cuts", F.posexplode("small").alias("at", "x"))
-              .select("x.unit", F.size(F.filter("cuts", lambda c: c <= F.col("at"))).alias("shard")))
-    alone = (cut.select(F.posexplode("alone").alias("at", "x"))
-             .select("x.unit", (F.lit(shards - 1) - F.col("at")).alias("shard")))
-    return packed.unionByName(alone)
+    whole_shares = F.floor(F.col("size") * shards / F.col("total"))
+    ordered = (units.crossJoin(F.broadcast(total))
+               .agg(F.sort_array(F.collect_list(F.struct((-whole_shares).alias("rank"), "unit", "size"))).alias("units")))
+    return (ordered.select("units", minimax_cuts(F.col("units")["size"], F.lit(shards)).alias("cuts"))
+            .select("cuts", F.posexplode("units").alias("at", "x"))
+            .select("x.unit", F.size(F.filter("cuts", lambda c: c <= F.col("at"))).alias("shard")))
 
 
 def assign_shards(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -89,7 +76,7 @@ def assign_shards(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     rows = docs.select(F.col(id_col).alias("id"),
                        (F.octet_length(text) + F.lit(ROW_OVERHEAD)).cast("long").alias("size"),
                        F.crc32(text.cast("binary")).alias("crc"),
-                       F.pmod(F.xxhash64(text), F.lit(UNITS)).alias("unit"))
+                       F.pmod(F.xxhash64(text), F.lit(UNITS_PER_SHARD * shards)).alias("unit"))
     units = rows.groupBy("unit").agg(F.sum("size").alias("size"))
     placed = (rows.join(F.broadcast(shard_units(units, shards)), "unit")
               .withColumn("piece", F.pmod(F.xxhash64("id", "crc"), F.lit(PIECES))))

@@ -26,6 +26,22 @@ def test_cuts_are_optimal(spark):
         assert max(sum(r.sizes[a:b]) for a, b in zip(edges, edges[1:])) == least_capacity(r.sizes, r.shards)
 
 
+def test_runs_beside_a_huge_group_are_even(spark):
+    sizes = [1000, 7, 7, 7, 7, 7, 7]
+    row = spark.createDataFrame([(sizes,)], "sizes array<long>").select(
+        sharding.minimax_cuts(F.col("sizes"), F.lit(4)).alias("cuts")).first()
+    assert row.cuts == [1, 3, 5]
+
+
+def test_groups_above_a_share_and_many_shards(spark):
+    texts = ["a" * 5000] * 60 + ["b" * 5000] * 90 + [f"text {i} " * 20 for i in range(30_000)] + ["long " * 100_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    load = {r.shard: r.size for r in sharding.assign_shards(docs, shards=100).groupBy("shard").agg(F.sum("size").alias("size")).collect()}
+    assert sorted(load) == list(range(100))
+    common = sorted(load.values())[:-3]  # all but the three groups that fill shards of their own
+    assert max(common) < 1.1 * sum(common) / len(common) and min(common) > 0.5 * max(common)
+
+
 def test_every_row_has_its_place(spark):
     docs = (spark.range(6000).select(
         F.col("id").alias("doc_id"),
