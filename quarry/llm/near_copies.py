@@ -84,7 +84,7 @@ def _alike_sketches(group: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 
 def _alike_texts(group: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    # Another text with the same id comes along with the join; its node differs.
+    # A text that only shares the hashes of its id and content may have come along; its node differs.
     found = {}
     for node, tile, text in zip(group["node"].to_pylist(), group["tile"].to_pylist(), as_bytes(group["text"])):
         if node not in found and set_hash(grams := shingles(text, WORDS)) == node:
@@ -174,9 +174,9 @@ def find_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     rows = saved(texts.withColumn("content", F.xxhash64("text"))
                  .mapInArrow(_sketch, "id long, content long, node long, bands array<long>, sketch binary"))
-    nodes = rows.groupBy("node").agg(F.min("id").alias("id"), F.first("bands").alias("bands"),
+    nodes = rows.groupBy("node").agg(F.min(F.struct("id", "content")).alias("least"), F.first("bands").alias("bands"),
                                      F.first("sketch").alias("sketch"))
-    nodes = saved(nodes)
+    nodes = saved(nodes.select("node", "least.*", "bands", "sketch"))
 
     keys = nodes.select("node", F.explode("bands").alias("key"))
     meeting = keys.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor("node").alias("members")).where("n > 1")
@@ -186,9 +186,12 @@ def find_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     groups = saved(connect(close.select(F.col("node").alias("a"), F.col("linked").alias("b"))))
 
     sizes = groups.groupBy("root").agg(F.count("*").alias("n"))
-    members = (groups.join(sizes, "root").join(nodes.select("node", "id"), "node")
-               .select("node", F.col("root").alias("key"), "n", F.col("id").alias("first_id")))
-    members = members.join(texts, F.col("first_id").eqNullSafe(F.col("id"))).select("node", "key", "n", "text")
+    # Many rows may lack an id or share one, so texts are fetched by content as well, and each once.
+    row_key = F.xxhash64("id").alias("row_key")
+    members = (groups.join(sizes, "root").join(nodes.select("node", "content", row_key), "node")
+               .join(texts.select(F.xxhash64("text").alias("content"), row_key, "text"), ["content", "row_key"])
+               .groupBy("content", "row_key", "node", F.col("root").alias("key"), "n").agg(F.first("text").alias("text"))
+               .select("node", "key", "n", "text"))
     verified = saved(link_groups(members, _alike_texts))
     links = verified.groupBy("node").agg(F.sum("links").alias("n_links"))
     classes = connect(verified.select(F.col("node").alias("a"), F.col("linked").alias("b")))
@@ -203,9 +206,10 @@ def find_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without those that have a near copy with a smaller id."""
     dropped = (find_near_copies(docs, id_col, text_col).where(~F.col("id").eqNullSafe(F.col("class_id")))
-               .select(F.col("id").alias("_id"), F.col("content").alias("_content")))
-    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_content"))
-    return docs.join(dropped, same, "left_anti")
+               .select("id", "content"))
+    row = F.col("row")
+    same = row[id_col].eqNullSafe(F.col("id")) & (F.xxhash64(row[text_col]) == F.col("content"))
+    return docs.select(F.struct(*docs.columns).alias("row")).join(dropped, same, "left_anti").select("row.*")
 
 
 def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,8 @@ def corpus():
 def test_links_and_classes_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(near_copies, "TILE", 4)  # groups of seven span several tiles
     texts = corpus()
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("node", F.lit(0))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumns(
+        {c: F.lit(0) for c in ("node", "id", "_id", "content", "row")})
     sets = [grams(t) for t in texts]
     distinct = {frozenset(s) for s in sets}
     like = lambda a, b: len(a & b) >= 0.8 * len(a | b)
@@ -60,6 +61,14 @@ def test_missing_and_repeated_ids(spark):
     assert near_copies.find_near_copies(docs.limit(0)).count() == 0
 
 
+def test_rows_without_ids_meet_only_their_own_text(spark):
+    texts = [" ".join(f"w{k}-{i}" for i in range(60)) for k in range(40)]
+    rows = [(None, t + end) for t in texts for end in ("", " end")] + [(None, texts[0])] * 200
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_copies.find_near_copies(docs)
+    assert [(r.n_links, r["count"]) for r in found.groupBy("n_links").count().collect()] == [(1, 280)]
+
+
 def test_long_chains_connect(spark):
     edges = spark.range(1, 200).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
     rows = near_copies.connect(edges.unionByName(spark.createDataFrame([(500, 499)], "a long, b long"))).collect()
