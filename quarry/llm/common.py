@@ -16,14 +16,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
-def saved(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept as a table in the shared checkpoint folder.
+def saved(df: DataFrame, by: str | None = None) -> DataFrame:
+    """``df`` computed once and kept as a table in the shared checkpoint folder, in folders ``by`` a column.
 
     Unlike ``checkpoint()``, reading it back gives the optimizer its true size and no
     constraints from earlier rounds, which pile up when a loop saves its state.
     """
     path = f"{checkpoint_dir(df.sparkSession)}/saved-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

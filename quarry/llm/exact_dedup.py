@@ -6,14 +6,16 @@ more.  A second pass tests every text: if one of its bits was set only once, no
 text equals it, and its row goes straight to the result.  The others, true copies and
 a few false alarms, are grouped by SHA-256, which decides.
 
-The filter has ``BITS_PER_ROW`` bits for each row up to ``MAX_FILTER_BITS``, which
-bounds what is broadcast.  A larger corpus fills it more, so more rows are shuffled;
-the result stays exact.
+The filter has ``BITS_PER_ROW`` bits for each row and is broadcast.  One filter serves
+``ROWS_PER_FILTER`` rows; a larger corpus is written in slices by hash, without a shuffle,
+and each slice, which holds all copies of its texts, has a filter of its own.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,8 +25,9 @@ from pyspark.sql import types as T
 from quarry.llm.common import read_table, saved
 
 BITS_PER_ROW = 16
-MAX_FILTER_BITS = 2**29
+ROWS_PER_FILTER = 2**25  # makes a filter of up to 64 MB
 BITMAP_BITS = 32768  # of one value of bitmap_construct_agg
+LOT = 65536  # repeated rows listed at once
 
 
 @F.arrow_udf(T.BinaryType())
@@ -62,8 +65,22 @@ def mark_repeats(rows: DataFrame, digest: str, bitmaps: DataFrame, filter_bits:
 
 
 def filter_size(rows: int) -> int:
-    """Bits of the filter for so many rows: a power of two within the bound."""
-    return min(MAX_FILTER_BITS, max(BITMAP_BITS, 1 << (BITS_PER_ROW * rows).bit_length()))
+    """Bits of the filter for so many rows: a power of two."""
+    return max(BITMAP_BITS, 1 << (BITS_PER_ROW * rows).bit_length())
+
+
+def in_slices(rows: DataFrame, work: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+    """``work(slice, bits of its filter)`` for slices of ``rows`` by ``digest``, one after another."""
+    count = rows.count()
+    slices = count // ROWS_PER_FILTER + 1
+    bits = filter_size(count // slices)
+    if slices == 1:
+        return work(rows, bits)
+    number = F.pmod(F.xxhash64("digest"), F.lit(slices)).cast("int")
+    sliced = saved(rows.select(F.struct(*rows.columns).alias("row"), number.alias("slice")), by="slice")
+    # Saved one by one, so that only one filter is held at a time.
+    return reduce(DataFrame.unionByName, [
+        saved(work(sliced.where(F.col("slice") == k).select("row.*"), bits)) for k in range(slices)])
 
 
 def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -74,8 +91,10 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     same text is kept once.  A NULL id is smaller than any other and stays only if all
     ids of its text are NULL.  No rows give no rows; other columns are not read.
     """
-    rows = saved(docs.select(F.col(id_col).alias("id"), text_digest(F.col(text_col)).alias("digest")))
-    bits = filter_size(rows.count())
+    return in_slices(saved(docs.select(F.col(id_col).alias("id"), text_digest(F.col(text_col)).alias("digest"))), _find)
+
+
+def _find(rows: DataFrame, bits: int) -> DataFrame:
     marked = mark_repeats(rows, "digest", saved(repeated_bits(rows, "digest", bits)), bits, "again")
     single = (marked.where("not again")
               .select("id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
@@ -85,7 +104,8 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     # Saved, so that both sides of the join are plain shuffles and Spark can split a hot text.
     groups = saved(again.groupBy("digest").agg(F.max("id").alias("keep_id"), F.sum("n").alias("group_size")))
     grouped = (again.join(groups, "digest")
-               .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "n")))
+               .withColumn("lot", F.explode(F.expr(f"sequence(0L, (n - 1) div {LOT})")))
+               .withColumn("copy", F.explode(F.expr(f"sequence(lot * {LOT} + 1, least(n, (lot + 1) * {LOT}))")))
                .select("id", "keep_id", "group_size",
                        (F.col("id").eqNullSafe(F.col("keep_id")) & (F.col("copy") == 1)).alias("kept"),
                        "digest"))
@@ -100,12 +120,14 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """
     rows = docs.select(F.struct(F.col(id_col).alias("id"), F.struct(*docs.columns).alias("doc")).alias("row"),
                        text_digest(F.col(text_col)).alias("digest"))
+    return in_slices(rows, _drop).select("row.doc.*")
+
+
+def _drop(rows: DataFrame, bits: int) -> DataFrame:
     digests = saved(rows.select("digest"))
-    bits = filter_size(digests.count())
     marked = mark_repeats(rows, "digest", saved(repeated_bits(digests, "digest", bits)), bits, "again")
-    kept = (marked.where("not again").select("row")
+    return (marked.where("not again").select("row")
             .unionByName(marked.where("again").groupBy("digest").agg(F.max("row").alias("row")).select("row")))
-    return kept.select("row.doc.*")
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

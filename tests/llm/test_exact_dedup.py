@@ -3,6 +3,7 @@ from __future__ import annotations
 import hashlib
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm import exact_dedup
@@ -11,6 +12,11 @@ ROWS = [(1, "Same text"), (2, "sAME TEXT"), (3, "other"), (4, None), (5, ""), (5
         (6, "É"), (7, "é"), (8, "x" * 300_000), (9, "x" * 299_999), (None, "lone"), (None, "lone")]
 
 
+@pytest.fixture(params=[2**25, 3], ids=["one filter", "a filter for each slice"], autouse=True)
+def rows_per_filter(request, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "ROWS_PER_FILTER", request.param)
+
+
 def test_groups_match_brute_force(spark):
     docs = spark.createDataFrame(ROWS, "doc_id long, text string").withColumn("digest", F.lit("clash"))
     groups = defaultdict(list)
@@ -36,6 +42,7 @@ def test_kept_rows_are_whole(spark):
 
 
 def test_full_filter_changes_nothing(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "ROWS_PER_FILTER", 200)
     monkeypatch.setattr(exact_dedup, "filter_size", lambda rows: 8)
     docs = spark.range(500).select(F.col("id").alias("doc_id"), (F.col("id") % 400).cast("string").alias("text"))
     out = exact_dedup.find_copies(docs)
@@ -49,6 +56,14 @@ def test_filter_lets_single_rows_pass(spark):
     assert marked.where("again").count() < 100
 
 
+def test_rows_repeated_as_a_whole(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "LOT", 4)
+    monkeypatch.setattr(exact_dedup, "ROWS_PER_FILTER", 2**25)
+    docs = spark.createDataFrame([(1, "a")] * 9 + [(2, "b")] * 4 + [(3, "A")], "doc_id long, text string")
+    rows = exact_dedup.find_copies(docs).groupBy("id", "keep_id", "group_size", "kept").count().collect()
+    assert sorted(map(tuple, rows)) == [(1, 3, 10, False, 9), (2, 2, 4, False, 3), (2, 2, 4, True, 1), (3, 3, 10, True, 1)]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert exact_dedup.find_copies(docs).count() == exact_dedup.drop_copies(docs).count() == 0
