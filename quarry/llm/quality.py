@@ -1,9 +1,11 @@
 """Quality rules: how far a document's characters and common words are from its language's.
 
-Each document gets two histograms: characters by class (small and capital letters,
+Each document gets two histograms: characters by class (small or caseless letters, capitals,
 digits, white space, punctuation, symbols), and the share of each very common word of
 its language.  The reference of a language is the sum over all its documents that pass
-the basic rules.  The Jensen-Shannon distance (base 2, from 0 to 1) to the reference
+the basic rules.  Where these are fewer than ``MIN_REFERENCE_DOCS``, a few poor texts could
+set it, so characters are compared with the sum over all languages instead; common words,
+which differ by language, are then not judged.  The Jensen-Shannon distance (base 2, from 0 to 1) to the reference
 finds shouting, symbol noise, word lists and texts in another language.  Short texts
 have uneven histograms, so each distance counts only from a minimum length on.
 """
@@ -22,10 +24,11 @@ COMMON_WORDS = {
     "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als",
     "es": "de la que el en y a los se del las un por con no una su para es al",
 }
-CHAR_CLASSES = (r"\p{Ll}", r"\p{Lu}", r"\p{Nd}", r"\s", r"\p{P}&&[^#*%&]")  # the last class is the rest
+CHAR_CLASSES = (r"\p{Ll}\p{Lo}\p{Lm}\p{M}", r"\p{Lu}", r"\p{Nd}", r"\s", r"\p{P}&&[^#*%&]")  # the last class is the rest
 MIN_WORDS = 50  # basic rule
 MAX_REPEATED_PERCENT = 50  # basic rule: words in repeated three-word windows
 FEW = 24  # repeated windows that are looked up one by one
+MIN_REFERENCE_DOCS = 30
 MIN_CHARS_FOR_CLASSES = 300
 MIN_WORDS_FOR_COMMON = 100
 MAX_CLASS_DISTANCE = 0.28
@@ -116,11 +119,16 @@ def measure(docs: DataFrame, text_col: str, lang_col: str, keep: dict[str, Colum
 
 
 def language_references(measured: DataFrame) -> DataFrame:
-    """Histograms of each language, over all rows that pass the basic rules."""
-    n_common = max(len(x.split()) for x in COMMON_WORDS.values()) + 1
-    return (measured.where("not base_failed").groupBy("lang")
-            .agg(_sum_arrays("classes", len(CHAR_CLASSES) + 1).alias("all_classes"),
-                 _sum_arrays("common", n_common).alias("all_common")))
+    """Histograms to compare each language with, from the rows that pass the basic rules."""
+    n_classes, n_common = len(CHAR_CLASSES) + 1, max(len(x.split()) for x in COMMON_WORDS.values()) + 1
+    own = saved(measured.where("not base_failed").groupBy("lang")
+                .agg(F.count("*").alias("n"), _sum_arrays("classes", n_classes).alias("own_classes"),
+                     _sum_arrays("common", n_common).alias("own_common")))
+    every = own.agg(_sum_arrays("own_classes", n_classes).alias("every_class"))  # one row
+    enough = F.col("n") >= MIN_REFERENCE_DOCS
+    return own.crossJoin(F.broadcast(every)).select(
+        "lang", F.when(enough, F.col("own_classes")).otherwise(F.col("every_class")).alias("all_classes"),
+        F.when(enough, F.col("own_common")).alias("all_common"))
 
 
 def decide(measured: DataFrame, references: DataFrame) -> DataFrame:
@@ -152,7 +160,7 @@ def drop_poor(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -
 
     Texts are measured twice, once for the references, so that whole rows are never shuffled.
     """
-    references = saved(language_references(measure(docs, text_col, lang_col, {})))
+    references = language_references(measure(docs, text_col, lang_col, {}))
     rows = measure(docs, text_col, lang_col, {"row": F.struct(*docs.columns)})
     return decide(rows, references).where("kept").select("row.*")
 

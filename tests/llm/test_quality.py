@@ -51,5 +51,16 @@ def test_labelled_documents(spark, data_root):
     assert kept[0] < 0.4
 
 
+def test_a_lone_poor_page_sets_no_reference(spark):
+    draw = random.Random(4)
+    word = lambda letters: "".join(draw.choices(letters, k=draw.randint(2, 9)))
+    page = lambda letters: " ".join(word(letters) for _ in range(120))
+    # Made-up text: plain letters, noise of symbols, and letters without case.
+    rows = [(i, page("abcdefghij"), "en") for i in range(40)]
+    rows += [(100, page("#*%&$=+<>"), "xx"), (101, page("#*%&$=+<>"), "fr"), (102, page("אבגדהוזחטי"), "he"), (103, page("abcdef"), None)]
+    kept = {r.id: r.kept for r in quality.judge(spark.createDataFrame(rows, "doc_id int, text string, lang string")).collect()}
+    assert {i for i, k in kept.items() if not k} == {100, 101}
+
+
 def test_empty_table(spark):
     assert quality.judge(spark.createDataFrame([], "doc_id int, text string, lang string")).count() == 0
