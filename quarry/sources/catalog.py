@@ -26,6 +26,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -167,9 +169,21 @@ class Workspace:
     def stage(self, hint: str, df: DataFrame) -> DataFrame:
         """Materialize a DataFrame under a fresh name; the result no longer
         depends on the tables it was computed from."""
+        return self.table(self._stage(hint, df))
+
+    def _stage(self, hint: str, df: DataFrame) -> str:
         staged = self._make(self._version(hint), self._declaration(schema_ddl(df)))
         df.write.insertInto(self.qualified(staged))
-        return self.table(staged)
+        return staged
+
+    @contextmanager
+    def staged(self, hint: str, df: DataFrame) -> Iterator[DataFrame]:
+        """Like ``stage``, but only for the length of a ``with`` block."""
+        version = self._stage(hint, df)
+        try:
+            yield self.table(version)
+        finally:
+            self._discard(version)
 
     def _kind(self, name: str) -> str:
         return self.spark.catalog.getTable(f"{self.namespace}.{name}").tableType

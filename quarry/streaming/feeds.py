@@ -64,12 +64,14 @@ def upsert_batch(ws: Workspace, table: str, key: list[str], partition_of):
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(*[c for c in ws.table(table).columns if c != PART]).withColumn(PART, partition_of)
+        with ws.staged(f"{table}_batch", rows) as staged:
+            if not staged.isEmpty():
+                merge(staged)
+
+    def merge(staged: DataFrame) -> None:
         spark = ws.spark
         current = ws.table(table)
-        cols = [c for c in current.columns if c != PART]
-        staged = ws.stage(f"{table}_batch", batch.select(*cols).withColumn(PART, partition_of))
-        if staged.isEmpty():
-            return
         touched = staged.select(PART).distinct()
         kept = (
             current.join(touched, current[PART].eqNullSafe(touched[PART]), "left_semi")
