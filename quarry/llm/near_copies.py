@@ -8,7 +8,8 @@
 
 Pairs are only counted inside a task and never become rows: a group sends back, for each
 node, how many links it has and one link towards the smallest node it is connected with.
-A group of any size is cut into tiles, and every pair of tiles is a task of its own.
+A group of any size is cut into tiles of so many nodes or shingles, and every pair of tiles
+is a task of its own.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ RECALL = 0.9999
 MAX_HASHES = 80
 SKETCH_MATCH = 0.6  # share of equal sketch bytes; pairs at 0.8 fall below once in 100,000
 TILE = 512
+TILE_SHINGLES = 2**20  # of all texts in a tile, on average
 
 
 def choose_bands(similarity: float, recall: float, max_hashes: int) -> tuple[int, int]:
@@ -60,7 +62,7 @@ def minhash(grams: np.ndarray) -> np.ndarray:
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        nodes, bands, sketches = [], [], []
+        nodes, sizes, bands, sketches = [], [], [], []
         for text in as_bytes(batch["text"]):
             grams = shingles(text, WORDS)
             least = minhash(grams).reshape(BANDS, ROWS)
@@ -68,11 +70,13 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for column in least.T:
                 keys = mix(keys + column)
             nodes.append(set_hash(grams))
+            sizes.append(len(grams))
             bands.append(keys.astype(np.int64) if len(grams) else keys[:0].astype(np.int64))
             sketches.append(mix(least.ravel()).astype(np.uint8).tobytes())
         yield pa.RecordBatch.from_arrays(
-            [batch["id"], batch["content"], pa.array(nodes, pa.int64()), pa.array(bands, pa.list_(pa.int64())),
-             pa.array(sketches, pa.binary())], ["id", "content", "node", "bands", "sketch"])
+            [batch["id"], batch["content"], pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
+             pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
+            ["id", "content", "node", "size", "bands", "sketch"])
 
 
 def _alike_sketches(group: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -128,13 +132,13 @@ def _link(alike: Callable) -> Callable:
 
 
 def link_groups(members: DataFrame, alike: Callable) -> DataFrame:
-    """Run ``alike`` on all pairs of ``node`` within each ``key`` of ``n`` rows, in tiles."""
-    tiles = F.ceil(F.col("n") / TILE).cast("int")
+    """Run ``alike`` on all pairs of ``node`` within each ``key``, cut into ``tiles``."""
+    tiles = F.col("tiles")
     own = F.pmod(F.xxhash64("node"), tiles).cast("int")
     return (members.withColumn("tile", own)
             .withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
             .withColumn("low", F.least("tile", "other")).withColumn("high", F.greatest("tile", "other"))
-            .drop("other", "n").repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
+            .drop("other", "tiles").repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
             .mapInArrow(_link(alike), "node long, links long, linked long"))
 
 
@@ -173,25 +177,27 @@ def find_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     rows = saved(texts.withColumn("content", F.xxhash64("text"))
-                 .mapInArrow(_sketch, "id long, content long, node long, bands array<long>, sketch binary"))
-    nodes = rows.groupBy("node").agg(F.min(F.struct("id", "content")).alias("least"), F.first("bands").alias("bands"),
-                                     F.first("sketch").alias("sketch"))
-    nodes = saved(nodes.select("node", "least.*", "bands", "sketch"))
+                 .mapInArrow(_sketch, "id long, content long, node long, size long, bands array<long>, sketch binary"))
+    nodes = rows.groupBy("node").agg(F.min(F.struct("id", "content")).alias("least"),
+                                     *(F.first(c).alias(c) for c in ("size", "bands", "sketch")))
+    nodes = saved(nodes.select("node", "least.*", "size", "bands", "sketch"))
 
     keys = nodes.select("node", F.explode("bands").alias("key"))
     meeting = keys.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor("node").alias("members")).where("n > 1")
     # Bands in which the same nodes meet would give the same pairs.
-    meeting = meeting.groupBy("n", "members").agg(F.min("key").alias("key")).drop("members")
+    meeting = meeting.groupBy("n", "members").agg(F.min("key").alias("key"))
+    meeting = meeting.select("key", F.ceil(F.col("n") / TILE).cast("int").alias("tiles"))
     close = link_groups(keys.join(meeting, "key").join(nodes.select("node", "sketch"), "node"), _alike_sketches)
     groups = saved(connect(close.select(F.col("node").alias("a"), F.col("linked").alias("b"))))
 
-    sizes = groups.groupBy("root").agg(F.count("*").alias("n"))
+    tiles = F.ceil(F.greatest(F.count("*") / TILE, F.sum("size") / TILE_SHINGLES)).cast("int")
+    sizes = groups.join(nodes.select("node", "size"), "node").groupBy("root").agg(tiles.alias("tiles"))
     # Many rows may lack an id or share one, so texts are fetched by content as well, and each once.
     row_key = F.xxhash64("id").alias("row_key")
     members = (groups.join(sizes, "root").join(nodes.select("node", "content", row_key), "node")
                .join(texts.select(F.xxhash64("text").alias("content"), row_key, "text"), ["content", "row_key"])
-               .groupBy("content", "row_key", "node", F.col("root").alias("key"), "n").agg(F.first("text").alias("text"))
-               .select("node", "key", "n", "text"))
+               .groupBy("content", "row_key", "node", F.col("root").alias("key"), "tiles").agg(F.first("text").alias("text"))
+               .select("node", "key", "tiles", "text"))
     verified = saved(link_groups(members, _alike_texts))
     links = verified.groupBy("node").agg(F.sum("links").alias("n_links"))
     classes = connect(verified.select(F.col("node").alias("a"), F.col("linked").alias("b")))

@@ -82,3 +82,11 @@ def test_word_hashes_do_not_depend_on_place():
     assert text[begin[-1]:].strip() == b"one"
     assert word_hashes(b"one")[0] == hashes[1] == hashes[-1]
     assert len(word_hashes(b" \n")) == len(word_hashes(None)) == 0
+
+
+def test_long_texts_fill_fewer_rows_of_a_tile(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "TILE_SHINGLES", 1000)
+    source = [f"w{i}" for i in range(900)]
+    texts = [" ".join(source[:100 * k] + [f"new{k}"] + source[100 * k:]) for k in range(9)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {(r.class_id, r.n_links) for r in near_copies.find_near_copies(docs).collect()} == {(0, 8)}
