@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,6 +14,34 @@ from pyspark.sql import functions as F
 from quarry.sources.catalog import checkpoint_dir
 
 
+_watching: ContextVar[SavedTables | None] = ContextVar("watching", default=None)
+
+
+class SavedTables:
+    """The tables that ``saved`` wrote while ``watch_saved`` was looking, the latest last."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.paths = spark, []
+
+    def drop_earlier(self) -> None:
+        """Delete all but the latest; no DataFrame that is still needed may read them."""
+        for name in self.paths[:-1]:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(name)
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        self.paths = self.paths[-1:]
+
+
+@contextmanager
+def watch_saved(spark: SparkSession) -> Iterator[SavedTables]:
+    """Keep track of the tables that ``saved`` writes within the block."""
+    tables = SavedTables(spark)
+    token = _watching.set(tables)
+    try:
+        yield tables
+    finally:
+        _watching.reset(token)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
@@ -24,6 +54,8 @@ def saved(df: DataFrame, by: str | None = None) -> DataFrame:
     """
     path = f"{checkpoint_dir(df.sparkSession)}/saved-{uuid.uuid4().hex}"
     df.write.parquet(path, partitionBy=by)
+    if tables := _watching.get():
+        tables.paths.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -158,11 +158,11 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
 def drop_poor(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """The rows of ``docs`` that the rules keep, unchanged.
 
-    Texts are measured twice, once for the references, so that whole rows are never shuffled.
+    Rows are kept beside their histograms until the references are known: each text is
+    measured once and no row is shuffled.
     """
-    references = language_references(measure(docs, text_col, lang_col, {}))
-    rows = measure(docs, text_col, lang_col, {"row": F.struct(*docs.columns)})
-    return decide(rows, references).where("kept").select("row.*")
+    rows = saved(measure(docs, text_col, lang_col, {"row": F.struct(*docs.columns)}))
+    return decide(rows, language_references(rows)).where("kept").select("row.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
