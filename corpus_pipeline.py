@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import byte_pairs, exact_dedup, mixing, near_copies, quality
-from quarry.llm.common import read_table, saved
+from quarry.llm.common import read_table, saved, watch_saved
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -55,8 +55,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``data_dir``."""
+    """Apply all stages to the documents in ``data_dir``.
+
+    What a stage wrote on its way, and the input it read, are deleted once its result is stored.
+    """
     docs = read_table(spark, data_dir, "documents")
-    for _, stage in STAGES[:-1]:
-        docs = saved(stage(spark, docs, data_dir))
+    with watch_saved(spark) as tables:
+        for _, stage in STAGES[:-1]:
+            docs = saved(stage(spark, docs, data_dir))
+            tables.drop_earlier()
     return STAGES[-1][1](spark, docs, data_dir)
