@@ -26,11 +26,16 @@ def large_department(spark, tmp_path_factory):
     return folder
 
 
-@pytest.mark.parametrize("query", [joins.multiway_join], ids=lambda q: q.__name__)
+@pytest.mark.parametrize("query", [joins.multiway_join, joins.chained_left_join], ids=lambda q: q.__name__)
 def test_pairs_of_a_large_department_are_spread(spark, large_department, query):
     pairs = query(spark, large_department)
     counts = Counter({r.dept_id: r["count"] for r in pairs.groupBy("dept_id").count().collect()})
-    assert counts == {1: 630_000, 2: 9}
+    assert counts == {1: 630_000, 2: 9} | ({3: 1, 4: 1} if query is joins.chained_left_join else {})
     assert pairs.where("dept_id = 1").select("emp_id", "project_id").distinct().count() == 630_000
     tasks = pairs.where("dept_id = 1").groupBy(F.spark_partition_id()).count().collect()
     assert len(tasks) > 2 and max(r["count"] for r in tasks) < 400_000
+
+
+def test_chained_pairs_come_in_order(spark, large_department):
+    names = [r.dept_name for r in joins.chained_left_join(spark, large_department).select("dept_name").toLocalIterator()]
+    assert names == ["Art"] * 9 + ["IT"] * 630_000 + ["Law", None]
