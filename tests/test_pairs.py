@@ -7,7 +7,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.plans import joins
+from quarry.operators import integrity
+from quarry.plans import buyers, joins
 from quarry.sources.tables import TABLE_SCHEMAS, table_path
 
 
@@ -39,3 +40,19 @@ def test_pairs_of_a_large_department_are_spread(spark, large_department, query):
 def test_chained_pairs_come_in_order(spark, large_department):
     names = [r.dept_name for r in joins.chained_left_join(spark, large_department).select("dept_name").toLocalIterator()]
     assert names == ["Art"] * 9 + ["IT"] * 630_000 + ["Law", None]
+
+
+def test_rows_of_a_frequent_key_are_not_sorted(spark, small_dir):
+    lines = spark.range(100).selectExpr("id % 60 AS line_id", "CASE WHEN id < 90 THEN 7 ELSE id END AS product_id")
+    products = spark.range(95).withColumnRenamed("id", "product_id")
+    orphans = integrity.orphans(lines, ["product_id"], products, ["product_id"])
+    copies = integrity.duplicate_rows(lines, ["line_id"])
+    assert (orphans.count(), copies.count()) == (5, 80)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for rows in (orphans, copies, buyers.products_bought_together(spark, small_dir)):
+            plan = rows.select("*")._jdf.queryExecution().executedPlan().toString()
+            assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
