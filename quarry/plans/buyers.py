@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.changes import latest_per_key
+from quarry.operators.pairs import pair_tasks
 from quarry.sources.catalog import Workspace
 from quarry.sources.tables import read_table
 
@@ -96,14 +97,20 @@ FROM p JOIN n x ON x.product_id = p.a JOIN n y ON y.product_id = p.b
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of products bought in one order, and how much more often than chance would have it."""
+    """Pairs of products bought in one order, and how much more often than chance would have it.
+
+    Most pairs occur once or twice, so they are counted in more and smaller tasks than usual,
+    after one shuffle; the joins keep only their smaller side in memory and sort nothing.
+    """
+    tasks = pair_tasks(spark)
     lines = read_table(spark, data_dir, "order_details")
     held = lines.where("quantity > 0 and order_id is not null and product_id is not null").select("order_id", "product_id").distinct()
     orders = held.groupBy("product_id").agg(F.count("*").alias("orders"))
-    other = held.select("order_id", F.col("product_id").alias("product_b"))
-    together = (held.withColumnRenamed("product_id", "product_a").join(other, "order_id").where("product_a < product_b")
-                .groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together")))
-    side = lambda s: orders.select(F.col("product_id").alias(f"product_{s}"), F.col("orders").alias(f"orders_{s}"))
+    by_order = held.repartition(tasks, "order_id")
+    other = by_order.select("order_id", F.col("product_id").alias("product_b")).hint("shuffle_hash")
+    together = (by_order.withColumnRenamed("product_id", "product_a").join(other, "order_id").where("product_a < product_b")
+                .repartition(tasks, "product_a", "product_b").groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together")))
+    side = lambda s: orders.select(F.col("product_id").alias(f"product_{s}"), F.col("orders").alias(f"orders_{s}")).hint("shuffle_hash")
     lift = F.col("orders_together") * F.col("all_orders").cast("double") / (F.col("orders_a") * F.col("orders_b"))
     return (together.join(side("a"), "product_a").join(side("b"), "product_b")
             .crossJoin(held.agg(F.count_distinct("order_id").alias("all_orders")))
