@@ -23,7 +23,8 @@ def test_orders_resume_with_their_checkpoint(spark, small_dir, tmp_path):
     orders.where(~early).write.mode("append").parquet(path)
     assert feeds.order_status_stream(spark, source, checkpoint).count() == distinct(orders)
     ws = feeds.result_workspace(spark, "order_status", checkpoint)
-    assert len(spark.catalog.listTables(ws.namespace)) == 1  # batches leave no tables behind
+    stored = [t for t in spark.catalog.listTables(ws.namespace) if not t.isTemporary]  # a session's own views are listed in every namespace
+    assert len(stored) == 1  # batches leave no tables behind
 
 
 def test_weekly_hours_from_a_folder_by_uri(spark, small_dir, tmp_path):
